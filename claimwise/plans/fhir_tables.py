@@ -178,10 +178,11 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhir_quality.gold_reconciliation(silver, fhir_gold.build_gold(silver))
 
 
-def _gold_with_basis(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _gold_with_basis(silver) -> dict[str, DataFrame]:
     gold = fhir_gold.build_gold(silver)
-    gold["claim_cost_basis"] = fhir_gold.claim_cost_basis(silver)
-    return gold
+    return {**{name: gold[name] for name in ("financial_components", "service_costs", "member_months", "pmpm_summary",
+                                             "spending_concentration")},
+            "claim_cost_basis": fhir_gold.claim_cost_basis(silver)}
 
 
 def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

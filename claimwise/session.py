@@ -59,15 +59,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 class LazyTables(Mapping):
-    """Name -> DataFrame mapping that builds and checkpoints each table on first use."""
+    """Name -> DataFrame mapping that plans each table on first use (and checkpoints it if asked)."""
 
-    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]], materialize: bool = True):
         self._builders = builders
+        self._materialize = materialize
         self._built: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
-            self._built[name] = checkpointed(self._builders[name]())
+            df = self._builders[name]()
+            self._built[name] = checkpointed(df) if self._materialize else df
         return self._built[name]
 
     def __iter__(self) -> Iterator[str]:
