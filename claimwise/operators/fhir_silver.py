@@ -9,6 +9,8 @@ needed for per-line values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,13 +149,22 @@ def _eob_header_columns(r: Column) -> dict[str, Column]:
     }
 
 
-def silver_claim_header(bronze: DataFrame) -> DataFrame:
+def silver_claim_header(bronze: DataFrame | None = None, eobs: DataFrame | None = None) -> DataFrame:
     """One header per valid EOB."""
-    eobs = _with_header_keys(parsed_eobs(bronze))
+    eobs = eobs if eobs is not None else eob_records(bronze)
     cols = _eob_header_columns(F.col("r"))
     return eobs.select(*[v.alias(k) for k, v in cols.items()], "source_resource_id")
 
 
+def eob_records(bronze: DataFrame) -> DataFrame:
+    """Valid EOBs parsed once: the typed resource ``r`` plus eob_id, patient_id and claim_type_code.
+
+    The five EOB tables read these records; materialize them once when several
+    tables are built so the JSON is parsed a single time.
+    """
+    return _with_header_keys(parsed_eobs(bronze))
+
+
 def _with_header_keys(eobs: DataFrame) -> DataFrame:
     r = F.col("r")
     codings = F.coalesce(r["type"]["coding"], F.array())
@@ -176,9 +187,9 @@ def preferred_adjudication_code(codings: Column) -> Column:
     )
 
 
-def silver_line_financial(bronze: DataFrame) -> DataFrame:
+def silver_line_financial(bronze: DataFrame | None = None, eobs: DataFrame | None = None) -> DataFrame:
     """One row per item adjudication with its preferred code, amount, mapping status and category."""
-    eobs = _with_header_keys(parsed_eobs(bronze))
+    eobs = eobs if eobs is not None else eob_records(bronze)
     items = eobs.select(
         "source_resource_id", "eob_id", "claim_type_code", F.explode(F.col("r.item")).alias("item")
     ).where(F.col("item").isNotNull())
@@ -242,9 +253,9 @@ def line_category_amount(tagged: Column, category: str) -> Column:
     )
 
 
-def silver_claim_line(bronze: DataFrame) -> DataFrame:
+def silver_claim_line(bronze: DataFrame | None = None, eobs: DataFrame | None = None) -> DataFrame:
     """One row per EOB item: preferred service coding, date, quantity and the eight line amounts."""
-    eobs = _with_header_keys(parsed_eobs(bronze))
+    eobs = eobs if eobs is not None else eob_records(bronze)
     items = eobs.select(
         "source_resource_id", "eob_id", "patient_id", "claim_type_code", F.explode(F.col("r.item")).alias("item")
     ).where(F.col("item").isNotNull())
@@ -275,9 +286,9 @@ def silver_claim_line(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_diagnosis(bronze: DataFrame) -> DataFrame:
+def silver_diagnosis(bronze: DataFrame | None = None, eobs: DataFrame | None = None) -> DataFrame:
     """One row per EOB diagnosis: first coding and the pipe-joined diagnosis type codes."""
-    eobs = _with_header_keys(parsed_eobs(bronze))
+    eobs = eobs if eobs is not None else eob_records(bronze)
     dx = eobs.select("source_resource_id", "eob_id", "patient_id", F.explode(F.col("r.diagnosis")).alias("d")).where(
         F.col("d").isNotNull()
     )
@@ -302,9 +313,9 @@ PROVIDER_IDENTIFIER_SOURCE = "ExplanationOfBenefit.provider.identifier"
 PROVIDER_REFERENCE_SOURCE = "ExplanationOfBenefit.provider.reference"
 
 
-def silver_provider(bronze: DataFrame) -> DataFrame:
+def silver_provider(bronze: DataFrame | None = None, eobs: DataFrame | None = None) -> DataFrame:
     """Provider attribution: one row per careTeam member, else one row from the EOB provider."""
-    eobs = _with_header_keys(parsed_eobs(bronze))
+    eobs = eobs if eobs is not None else eob_records(bronze)
     r = F.col("r")
     members = F.filter(F.coalesce(r["careTeam"], F.array()), lambda m: m.isNotNull())
     team_rows = F.transform(
@@ -347,17 +358,31 @@ def silver_provider(bronze: DataFrame) -> DataFrame:
     )
 
 
-SILVER_TABLES = {
-    "patient": silver_patient,
-    "coverage": silver_coverage,
-    "claim_header": silver_claim_header,
-    "claim_line": silver_claim_line,
-    "claim_line_financial": silver_line_financial,
-    "claim_diagnosis": silver_diagnosis,
-    "claim_provider": silver_provider,
-}
+SILVER_NAMES = [
+    "patient",
+    "coverage",
+    "claim_header",
+    "claim_line",
+    "claim_line_financial",
+    "claim_diagnosis",
+    "claim_provider",
+]
+
+
+def silver_builders(bronze: DataFrame, eobs: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Zero-argument builders of the seven Silver tables; the EOB tables share ``eobs`` when given."""
+    records = (lambda: eobs) if eobs is not None else (lambda: eob_records(bronze))
+    return {
+        "patient": lambda: silver_patient(bronze),
+        "coverage": lambda: silver_coverage(bronze),
+        "claim_header": lambda: silver_claim_header(eobs=records()),
+        "claim_line": lambda: silver_claim_line(eobs=records()),
+        "claim_line_financial": lambda: silver_line_financial(eobs=records()),
+        "claim_diagnosis": lambda: silver_diagnosis(eobs=records()),
+        "claim_provider": lambda: silver_provider(eobs=records()),
+    }
 
 
-def build_silver(bronze: DataFrame) -> dict[str, DataFrame]:
+def build_silver(bronze: DataFrame, eobs: DataFrame | None = None) -> dict[str, DataFrame]:
     """All seven Silver tables from deduplicated Bronze, keyed by table name."""
-    return {name: fn(bronze) for name, fn in SILVER_TABLES.items()}
+    return {name: build() for name, build in silver_builders(bronze, eobs).items()}

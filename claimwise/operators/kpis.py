@@ -277,3 +277,35 @@ def cost_drivers(claims: DataFrame) -> DataFrame:
         variance.alias("benchmark_variance_amount"),
         safe_div(variance, F.col("benchmark_total")).alias("benchmark_variance_pct"),
     )
+
+
+def payment_lag_summary(claims: DataFrame, late_days: int = 120) -> DataFrame:
+    """Days from service to payment per payer and service month.
+
+    Claims without a paid date count in ``total_claims`` only. The median is an
+    observed lag (the smallest with at least half of the lags at or below it),
+    computed per group over distinct lag values.
+    """
+    from claimwise.functions.ranking import grouped_observed_quantile
+
+    lagged = claims.select(
+        "payer", "service_month", F.datediff("paid_date", "service_date").alias("lag_days")
+    )
+    keys = ["payer", "service_month"]
+    agg = lagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_claims"),
+        F.count("lag_days").alias("dated_claims"),
+        F.avg("lag_days").alias("mean_lag_days"),
+        F.count_if(F.col("lag_days") > late_days).alias("_late"),
+    )
+    median = grouped_observed_quantile(lagged, keys, "lag_days", 0.5, "median_lag_days")
+    renamed = median.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "median_lag_days")
+    joined = agg.join(renamed, [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys], "left")
+    return joined.select(
+        *keys,
+        "total_claims",
+        "dated_claims",
+        "mean_lag_days",
+        "median_lag_days",
+        safe_div(F.col("_late"), F.col("dated_claims")).alias("late_share"),
+    )

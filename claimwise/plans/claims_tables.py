@@ -41,8 +41,20 @@ def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_claims(spark, data_dir)
 
 
+FEE_PRICED_COLUMNS = [
+    "claim_id", "procedure_code", "medicare_benchmark_amount", "benchmark_source", "member_id", "provider_id",
+    "service_month", "billed_amount", "allowed_amount", "paid_amount",
+]
+ENRICHED_COLUMNS = [
+    "claim_id", "procedure_code", "allowed_amount", "paid_amount", "medicare_benchmark_amount", "benchmark_source",
+    "cms_avg_submitted_charge", "cms_avg_medicare_allowed", "cms_avg_medicare_payment", "cms_allowed_variance",
+    "cms_payment_variance", "cms_benchmark_source",
+]
+
+
 def apply_fee_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fee_priced_claims(spark, data_dir)
+    """Fee-schedule pricing per claim: the benchmark, its source and the amounts it is compared with."""
+    return fee_priced_claims(spark, data_dir).select(*FEE_PRICED_COLUMNS)
 
 
 def weighted_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +62,8 @@ def weighted_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_with_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priced_claims(spark, data_dir)
+    """Provider-benchmark enrichment per claim: averages, variances and benchmark sources."""
+    return priced_claims(spark, data_dir).select(*ENRICHED_COLUMNS)
 
 
 # --- aggregates ----------------------------------------------------------------------------
@@ -257,3 +270,7 @@ def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         provider_kpi_table(spark, data_dir), kpis.monthly_trends(cleaned_claims(spark, data_dir))
     )
 
+
+
+def payment_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.payment_lag_summary(cleaned_claims(spark, data_dir))

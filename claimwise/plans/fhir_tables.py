@@ -23,8 +23,28 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_from(b: DataFrame) -> LazyTables:
-    """The seven Silver tables over Bronze ``b``, each built and checkpointed when first used."""
-    return LazyTables({name: (lambda fn=fn: fn(b)) for name, fn in fhir_silver.SILVER_TABLES.items()})
+    """The seven Silver tables over Bronze ``b``, each built and checkpointed when first used.
+
+    The EOB JSON is parsed once into checkpointed records that all five EOB
+    tables read.
+    """
+    records: dict[str, DataFrame] = {}
+
+    def eobs() -> DataFrame:
+        if "r" not in records:
+            records["r"] = checkpointed(fhir_silver.eob_records(b))
+        return records["r"]
+
+    builders = {
+        "patient": lambda: fhir_silver.silver_patient(b),
+        "coverage": lambda: fhir_silver.silver_coverage(b),
+        "claim_header": lambda: fhir_silver.silver_claim_header(eobs=eobs()),
+        "claim_line": lambda: fhir_silver.silver_claim_line(eobs=eobs()),
+        "claim_line_financial": lambda: fhir_silver.silver_line_financial(eobs=eobs()),
+        "claim_diagnosis": lambda: fhir_silver.silver_diagnosis(eobs=eobs()),
+        "claim_provider": lambda: fhir_silver.silver_provider(eobs=eobs()),
+    }
+    return LazyTables(builders)
 
 
 def silver_tables(spark: SparkSession, data_dir: str) -> LazyTables:

@@ -118,11 +118,11 @@ def fhir_bronze_load(spark: SparkSession, data_dir: str, root: str | None = None
     return bronze
 
 
-SILVER_NAMES = list(fhir_silver.SILVER_TABLES)
-
-
 def _silver_write(bronze: DataFrame, out: str) -> dict[str, DataFrame]:
-    return {name: table_sink(fn(bronze), os.path.join(out, "silver", name)) for name, fn in fhir_silver.SILVER_TABLES.items()}
+    """Write the seven Silver tables; the EOB JSON is parsed once into checkpointed records."""
+    eobs = checkpointed(fhir_silver.eob_records(bronze))
+    builders = fhir_silver.silver_builders(bronze, eobs)
+    return {name: table_sink(build(), os.path.join(out, "silver", name)) for name, build in builders.items()}
 
 
 def _silver_outputs(bronze: DataFrame, silver: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:

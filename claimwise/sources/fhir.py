@@ -57,8 +57,11 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
-def resource_fields(v: Column) -> dict[str, Column]:
-    """Type, id, patient reference, validity and JSON text of one resource Variant."""
+def resource_fields(v: Column, raw: Column | None = None) -> dict[str, Column]:
+    """Type, id, patient reference, validity and JSON text of one resource Variant.
+
+    ``raw`` is the resource already serialized with ``to_json`` when the caller has it.
+    """
     rtype = _get(v, "$.resourceType", "string")
     rid = _get(v, "$.id", "string")
     patient = F.coalesce(_get(v, "$.patient.reference", "string"), _get(v, "$.beneficiary.reference", "string"))
@@ -71,7 +74,7 @@ def resource_fields(v: Column) -> dict[str, Column]:
         "resource_id": rid,
         "patient_reference": patient,
         "error_reason": error,
-        "raw_json": F.to_json(v),
+        "raw_json": raw if raw is not None else F.to_json(v),
     }
 
 
@@ -79,7 +82,9 @@ def parsed_files(files: DataFrame) -> DataFrame:
     """Landed files with the content parsed once into ``_doc`` and ``_is_bundle`` set."""
     doc = F.try_parse_json(F.col("content"))
     parsed = files.select("file_path", "source_system", F.col("landed_at").alias("ingested_at"), "content", doc.alias("_doc"))
-    return parsed.withColumn("_is_object", is_json_object(F.col("_doc"))).withColumn(
+    # Text that parses and starts with '{' is an object; no copy of the document is needed to tell.
+    is_object = F.col("_doc").isNotNull() & F.col("content").rlike(r"^\s*\{")
+    return parsed.withColumn("_is_object", is_object).withColumn(
         "_is_bundle", F.col("_is_object") & (F.coalesce(_get(F.col("_doc"), "$.resourceType", "string"), F.lit("")) == "Bundle")
     )
 
@@ -131,9 +136,13 @@ def fhir_bundle_unnest_with_variant(files: DataFrame) -> DataFrame:
         _get(F.col("_doc"), "$.id", "string").alias("_bundle_id"),
         F.posexplode_outer(_get(F.col("_doc"), "$.entry", "array<variant>")).alias("_pos", "_entry"),
     )
-    res = _get(F.col("_entry"), "$.resource", "variant")
-    has_resource = is_json_object(res)
-    described = resource_fields(res)
+    entries = entries.withColumn("_res", _get(F.col("_entry"), "$.resource", "variant")).withColumn(
+        "_raw", F.to_json(F.col("_res"))
+    )
+    res = F.col("_res")
+    # The serialized resource starts with '{' exactly when the entry holds an object resource.
+    has_resource = F.coalesce(F.col("_raw").startswith("{"), F.lit(False))
+    described = resource_fields(res, F.col("_raw"))
     empty = F.col("_pos").isNull()
     fields = {
         "resource_type": F.when(has_resource, described["resource_type"]),
