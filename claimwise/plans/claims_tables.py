@@ -19,6 +19,7 @@ from claimwise.plans.claims_inputs import (
     provider_service,
     raw_claims,
 )
+from claimwise.plans.claims_results import ClaimResults
 from claimwise.session import checkpointed
 from claimwise.sources.claims import claims_csv_scan as scan_claims
 
@@ -177,12 +178,8 @@ def monthly_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cleaned_claims(spark, data_dir)
-    return anomalies.anomaly_queue(
-        anomalies.anomalous_claims(clean),
-        anomalies.anomalous_providers(scored_providers(spark, data_dir)),
-        anomalies.monthly_trend_breaks(kpis.monthly_trends(clean)),
-    )
+    """Reads the claims four times (statistics, fences, top claims, months), so they are materialized once."""
+    return ClaimResults(spark, data_dir).queue
 
 
 def anomaly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,18 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and return it with lineage cut.
+    """Materialize ``df`` as Parquet in the shared folder and return the re-read table.
 
-    Used where one table feeds many branches: each branch then reads the saved
-    partitions instead of re-planning and re-running the whole upstream plan,
-    and a lost executor is recovered from the saved copy, not from lineage.
+    Used where one table feeds many branches: each branch reads the saved files
+    (with column pruning and filter pushdown) instead of re-planning and
+    re-running the upstream plan, and a lost executor is recovered from the saved
+    copy. The plan runs once; a folder is never reused, so concurrent jobs cannot
+    collide.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_dir(spark).rstrip("/") + "/materialized/" + uuid.uuid4().hex
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class LazyTables(Mapping):
