@@ -257,7 +257,7 @@ def provider_clusters(
     if k > 1:
         best = None
         for start in range(n_starts):
-            model = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-9, featuresCol="_features").fit(feats)
+            model = KMeans(k=k, seed=seed + start, maxIter=40, tol=1e-6, featuresCol="_features").fit(feats)
             cost = model.summary.trainingCost
             if best is None or cost < best:
                 best, centers = cost, [list(map(float, c)) for c in model.clusterCenters()]

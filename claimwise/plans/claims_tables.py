@@ -162,11 +162,13 @@ def billed_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.iqr_outliers(cleaned_claims(spark, data_dir))
+    """Reads the claims for the quartiles and again per claim, so they are materialized once."""
+    return anomalies.iqr_outliers(ClaimResults(spark, data_dir).clean)
 
 
 def anomalous_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.anomalous_claims(cleaned_claims(spark, data_dir))
+    """Reads the claims for moments, fences and the top claims, so they are materialized once."""
+    return anomalies.anomalous_claims(ClaimResults(spark, data_dir).clean)
 
 
 def anomalous_providers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,18 @@ def test_ordered_positions_running_sum(spark):
     assert list(pdf["id"]) == list(ref["id"])
     assert np.allclose(pdf["run"], ref["w"].cumsum())
     assert (pdf["_rows_total"] == 200).all()
+
+
+@pytest.fixture()
+def distributed(spark):
+    """Force the range-partitioned path by setting the one-task limit to zero."""
+    spark.conf.set("spark.claimwise.rank.localLimit", "0")
+    yield
+    spark.conf.unset("spark.claimwise.rank.localLimit")
+
+
+def test_distributed_path_matches_local(values, distributed):
+    test_rank_statistics_match_pandas(values)
+    test_grouped_ranks_match_pandas(values)
+    test_exact_quantiles_match_numpy(values)
+    test_observed_quantiles(values)
