@@ -23,17 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset (a local
-    session), the SQL warehouse folder is used and registered as checkpoint dir.
+    Reads ``spark.checkpoint.dir`` from the session (or the directory set on the
+    SparkContext). Only when neither is set, as in a bare local session, the SQL
+    warehouse folder is used. The session's settings are never changed.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    fallback = warehouse.rstrip("/") + "/_claimwise_checkpoints"
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+    return warehouse.rstrip("/") + "/_claimwise_checkpoints"
 
 
 def output_root(spark: SparkSession, job_name: str) -> str:
