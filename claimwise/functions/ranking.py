@@ -186,6 +186,29 @@ def with_rank_stats(
     return joined.drop(*[f"_rs_by{i}" for i in range(len(by))], "_rs_value")
 
 
+def with_rank_stats_many(df: DataFrame, values: Sequence[str], prefixes: Sequence[str]) -> DataFrame:
+    """Attach ascending rank statistics of several numeric columns, ranked in one grouped pass.
+
+    The columns are unpivoted into (measure, value) rows and ranked with
+    ``by=measure``, so one ranking job serves all of them; each measure's
+    statistics are then joined back on its value, named ``<prefix>_dense`` etc.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("_m"), F.col(v).cast("double").alias("_v")) for i, v in enumerate(values)])
+        ).alias("_x")
+    ).select("_x._m", "_x._v")
+    stats = value_rank_stats(long, "_v", by=["_m"])
+    out = df
+    for i, (value, prefix) in enumerate(zip(values, prefixes)):
+        part = stats.where(F.col("_m") == i).select(
+            F.col("_v").alias(f"_rs{i}_v"),
+            *[F.col(c).alias(prefix + c) for c in ("_dense", "_n_less", "_n_leq", "_n")],
+        )
+        out = out.join(part, F.col(value).cast("double") == F.col(f"_rs{i}_v"), "left").drop(f"_rs{i}_v")
+    return out
+
+
 def average_rank_pct(n_less: Column, n_leq: Column, n: Column) -> Column:
     """pandas ``rank(pct=True)``: mean of the 1-based ranks tied rows occupy, over n."""
     return ((n_less + 1 + n_leq) / F.lit(2.0)) / n

@@ -17,6 +17,7 @@ from claimwise.functions.ranking import (
     exact_quantiles,
     percent_rank_of,
     with_rank_stats,
+    with_rank_stats_many,
 )
 
 PROVIDER_KEYS = ["provider_id", "provider_name", "region"]
@@ -69,9 +70,7 @@ def add_efficiency(
     """
     base = _with_abs_variance(kpis)
     measures = ["average_cost_per_claim", "denial_rate", "pmpm_contribution", "_abs_variance_pct"]
-    df = base
-    for i, m in enumerate(measures):
-        df = with_rank_stats(df, m, prefix=f"_r{i}", base=base)
+    df = with_rank_stats_many(base, measures, [f"_r{i}" for i in range(len(measures))])
     terms = [
         average_rank_pct(F.col(f"_r{i}_n_less"), F.col(f"_r{i}_n_leq"), F.col(f"_r{i}_n")) * F.lit(w)
         for i, w in enumerate(weights)
@@ -170,10 +169,9 @@ def high_cost_providers(kpis: DataFrame, quantile: float = 0.90) -> DataFrame:
 def provider_risk_percent_rank(kpis: DataFrame) -> DataFrame:
     """Risk score from five SQL percent ranks with the same weights; tier from the unrounded score."""
     base = _with_abs_variance(kpis)
-    df = base
+    df = with_rank_stats_many(base, [m for m, _ in RISK_MEASURES], [f"_p{i}" for i in range(len(RISK_MEASURES))])
     raw = None
     for i, (m, w) in enumerate(RISK_MEASURES):
-        df = with_rank_stats(df, m, prefix=f"_p{i}", base=base)
         term = percent_rank_of(F.col(f"_p{i}_n_less"), F.col(f"_p{i}_n")) * F.lit(w / 100.0)
         raw = term if raw is None else raw + term
     raw = raw * 100.0

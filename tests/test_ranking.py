@@ -91,3 +91,15 @@ def test_distributed_path_matches_local(values, distributed):
     test_grouped_ranks_match_pandas(values)
     test_exact_quantiles_match_numpy(values)
     test_observed_quantiles(values)
+
+
+def test_many_measures_in_one_pass(spark):
+    from claimwise.functions.ranking import with_rank_stats_many
+
+    rows = [(i, float(i % 4), None if i % 5 == 0 else float(-i)) for i in range(30)]
+    df = spark.createDataFrame(rows, "id int, a double, b double")
+    many = with_rank_stats_many(df, ["a", "b"], ["_a", "_b"]).select("id", "_a_n_leq", "_b_n_leq", "_b_n").orderBy("id").collect()
+    one_a = with_rank_stats(df, "a", prefix="_a").select("id", "_a_n_leq").orderBy("id").collect()
+    one_b = with_rank_stats(df, "b", prefix="_b").select("id", "_b_n_leq", "_b_n").orderBy("id").collect()
+    assert [(r.id, r._a_n_leq) for r in many] == [(r.id, r._a_n_leq) for r in one_a]
+    assert [(r.id, r._b_n_leq, r._b_n) for r in many] == [(r.id, r._b_n_leq, r._b_n) for r in one_b]
