@@ -14,15 +14,20 @@ DEDUPED_COLUMNS = BRONZE_COLUMNS + PROVENANCE_COLUMNS
 def dedupe_resources(bronze: DataFrame) -> DataFrame:
     """One valid row per resource key, the earliest ingested; invalid and id-less rows all pass through.
 
-    Ties on time go to the smaller file path, then entry position. Copies of a
-    resource are few, so the shuffle on the key carries no hot group.
+    Ties on time go to the smaller file path, then entry position. One window
+    over all rows: keyed rows are grouped by their resource key, every other row
+    by its own (file_path, entry_index), which is unique, so it always survives.
+    The input is read once, and copies of a resource are few, so no task
+    receives a hot group.
     """
     keyed = F.col("valid_resource") & F.col("resource_id").isNotNull()
-    candidates = bronze.where(keyed)
-    passthrough = bronze.where(~keyed)
-    w = Window.partitionBy(*RESOURCE_KEY).orderBy("ingested_at", "file_path", "entry_index")
-    first = candidates.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
-    return first.select(*DEDUPED_COLUMNS).unionByName(passthrough.select(*DEDUPED_COLUMNS))
+    groups = [F.when(keyed, F.col(c)) for c in RESOURCE_KEY] + [
+        F.when(~keyed, F.col("file_path")),
+        F.when(~keyed, F.col("entry_index")),
+    ]
+    w = Window.partitionBy(*groups).orderBy("ingested_at", "file_path", "entry_index")
+    ranked = bronze.withColumn("_copy", F.row_number().over(w))
+    return ranked.where(F.col("_copy") == 1).select(*DEDUPED_COLUMNS)
 
 
 AUDIT_COLUMNS = [

@@ -27,7 +27,7 @@ from claimwise.functions.fhir_codes import (
     literal_map,
 )
 from claimwise.functions.parse import iso_prefix_date
-from claimwise.sources.fhir import fhir_bundle_unnest_with_variant, fhir_resource_scan_with_variant
+from claimwise.sources.fhir import bronze_rows_with_variant
 
 CODING = "struct<system:string,code:string,display:string,version:string>"
 CONCEPT = f"struct<coding:array<{CODING}>,text:string>"
@@ -48,10 +48,8 @@ MISSING_TYPE = "<missing>"
 
 def profiled_resources(files: DataFrame) -> DataFrame:
     """(file_path, entry_index, resource_type, resource_id, raw_json) of every profiled resource."""
-    plain = fhir_resource_scan_with_variant(files)
-    entries = fhir_bundle_unnest_with_variant(files)
-    both = plain.unionByName(entries).where(F.col("_resource").isNotNull())
-    return both.select("file_path", "entry_index", "resource_type", "resource_id", "raw_json")
+    rows = bronze_rows_with_variant(files).where(F.col("_resource").isNotNull())
+    return rows.select("file_path", "entry_index", "resource_type", "resource_id", "raw_json")
 
 
 def profiled_eobs(resources: DataFrame) -> DataFrame:

@@ -89,9 +89,12 @@ def parsed_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _bronze_select(df: DataFrame, fields: dict[str, Column], bundle_id: Column, entry_index: Column) -> DataFrame:
+def _bronze_select(
+    df: DataFrame, fields: dict[str, Column], bundle_id: Column, entry_index: Column, extra: list[str] | None = None
+) -> DataFrame:
     error = fields["error_reason"]
     return df.select(
+        *(extra or []),
         "file_path",
         bundle_id.cast("string").alias("bundle_id"),
         entry_index.cast("int").alias("entry_index"),
@@ -107,54 +110,63 @@ def _bronze_select(df: DataFrame, fields: dict[str, Column], bundle_id: Column,
     )
 
 
-def fhir_resource_scan_with_variant(files: DataFrame) -> DataFrame:
-    parsed = parsed_files(files).where(~F.col("_is_bundle"))
-    v = F.col("_doc")
-    described = resource_fields(v)
-    fields = {
-        "resource_type": F.when(F.col("_is_object"), described["resource_type"]),
-        "resource_id": F.when(F.col("_is_object"), described["resource_id"]),
-        "patient_reference": F.when(F.col("_is_object"), described["patient_reference"]),
-        "error_reason": F.when(~F.col("_is_object"), F.lit("malformed_json")).otherwise(described["error_reason"]),
-        "raw_json": F.when(F.col("_is_object"), described["raw_json"]).otherwise(F.col("content")),
-        "_resource": F.when(F.col("_is_object"), v),
-    }
-    return _bronze_select(parsed, fields, F.lit(None), F.lit(0))
-
-
-def fhir_resource_scan(files: DataFrame) -> DataFrame:
-    """One Bronze row per landed file that is not a Bundle; malformed or unsupported content is labelled."""
-    return fhir_resource_scan_with_variant(files).drop("_resource")
+def bronze_rows_with_variant(files: DataFrame) -> DataFrame:
+    """Bronze rows of plain files and Bundle entries in one pass, with the resource Variant in ``_resource``.
 
-
-def fhir_bundle_unnest_with_variant(files: DataFrame) -> DataFrame:
-    bundles = parsed_files(files).where(F.col("_is_bundle"))
-    entries = bundles.select(
+    Each file becomes an array of resources (the document itself, or each
+    entry's resource) and is exploded once, so every file is parsed once. The
+    file text travels only with malformed files, whose text is their raw_json.
+    """
+    parsed = parsed_files(files)
+    doc = F.col("_doc")
+    bundle = F.col("_is_bundle")
+    entries = _get(doc, "$.entry", "array<variant>")
+    items = F.when(bundle, F.transform(entries, lambda e: _get(e, "$.resource", "variant"))).otherwise(
+        F.array(F.when(F.col("_is_object"), doc))
+    )
+    exploded = parsed.select(
         "file_path",
         "source_system",
         "ingested_at",
-        _get(F.col("_doc"), "$.id", "string").alias("_bundle_id"),
-        F.posexplode_outer(_get(F.col("_doc"), "$.entry", "array<variant>")).alias("_pos", "_entry"),
-    )
-    entries = entries.withColumn("_res", _get(F.col("_entry"), "$.resource", "variant")).withColumn(
-        "_raw", F.to_json(F.col("_res"))
-    )
+        "_is_object",
+        "_is_bundle",
+        F.when(bundle, _get(doc, "$.id", "string")).alias("_bundle_id"),
+        F.when(~bundle & ~F.col("_is_object"), F.col("content")).alias("_bad_text"),
+        F.posexplode_outer(items).alias("_pos", "_res"),
+    ).withColumn("_raw", F.to_json(F.col("_res")))
     res = F.col("_res")
-    # The serialized resource starts with '{' exactly when the entry holds an object resource.
+    # The serialized resource starts with '{' exactly when there is an object resource.
     has_resource = F.coalesce(F.col("_raw").startswith("{"), F.lit(False))
     described = resource_fields(res, F.col("_raw"))
-    empty = F.col("_pos").isNull()
+    error = (
+        F.when(~bundle & ~F.col("_is_object"), F.lit("malformed_json"))
+        .when(bundle & F.col("_pos").isNull(), F.lit("empty_bundle_entry"))
+        .when(bundle & ~has_resource, F.lit("missing_bundle_entry_resource"))
+        .otherwise(described["error_reason"])
+    )
     fields = {
         "resource_type": F.when(has_resource, described["resource_type"]),
         "resource_id": F.when(has_resource, described["resource_id"]),
         "patient_reference": F.when(has_resource, described["patient_reference"]),
-        "error_reason": F.when(empty, F.lit("empty_bundle_entry"))
-        .when(~has_resource, F.lit("missing_bundle_entry_resource"))
-        .otherwise(described["error_reason"]),
-        "raw_json": F.when(has_resource, described["raw_json"]),
+        "error_reason": error,
+        "raw_json": F.when(has_resource, F.col("_raw")).otherwise(F.col("_bad_text")),
         "_resource": F.when(has_resource, res),
     }
-    return _bronze_select(entries, fields, F.col("_bundle_id"), F.coalesce(F.col("_pos"), F.lit(0)))
+    flagged = exploded.withColumn("_from_bundle", F.col("_is_bundle"))
+    return _bronze_select(flagged, fields, F.col("_bundle_id"), F.coalesce(F.col("_pos"), F.lit(0)), extra=["_from_bundle"])
+
+
+def fhir_resource_scan_with_variant(files: DataFrame) -> DataFrame:
+    return bronze_rows_with_variant(files).where(~F.col("_from_bundle")).drop("_from_bundle")
+
+
+def fhir_resource_scan(files: DataFrame) -> DataFrame:
+    """One Bronze row per landed file that is not a Bundle; malformed or unsupported content is labelled."""
+    return fhir_resource_scan_with_variant(files).drop("_resource")
+
+
+def fhir_bundle_unnest_with_variant(files: DataFrame) -> DataFrame:
+    return bronze_rows_with_variant(files).where(F.col("_from_bundle")).drop("_from_bundle")
 
 
 def fhir_bundle_unnest(files: DataFrame) -> DataFrame:
@@ -180,7 +192,7 @@ def with_provenance(bronze_with_variant: DataFrame) -> DataFrame:
 
 def bronze_rows(files: DataFrame) -> DataFrame:
     """All Bronze rows (plain files and Bundle entries) with provenance, before deduplication."""
-    both = fhir_resource_scan_with_variant(files).unionByName(fhir_bundle_unnest_with_variant(files))
+    both = bronze_rows_with_variant(files).drop("_from_bundle")
     return with_provenance(both).drop("_resource")
 
 
