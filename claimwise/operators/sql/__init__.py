@@ -18,3 +18,8 @@ def load(name: str) -> str:
 def over_clean_claims(name: str) -> str:
     """Query ``name`` with the clean claims as a leading CTE named ``clean_claims``."""
     return f"WITH clean_claims AS ({load('clean_claims')})\n{load(name)}"
+
+
+def over_priced_claims(name: str) -> str:
+    """Query ``name`` with clean and priced claims as leading CTEs ``clean_claims`` and ``priced_claims``."""
+    return f"WITH clean_claims AS ({load('clean_claims')}),\npriced_claims AS ({load('priced_claims')})\n{load(name)}"
