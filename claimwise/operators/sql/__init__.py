@@ -23,3 +23,9 @@ def over_clean_claims(name: str) -> str:
 def over_priced_claims(name: str) -> str:
     """Query ``name`` with clean and priced claims as leading CTEs ``clean_claims`` and ``priced_claims``."""
     return f"WITH clean_claims AS ({load('clean_claims')}),\npriced_claims AS ({load('priced_claims')})\n{load(name)}"
+
+
+def stacked(final: str, *steps: str) -> str:
+    """Query ``final`` over the named ``steps``, each a CTE named after its file, in order."""
+    ctes = ",\n".join(f"{step} AS ({load(step)})" for step in steps)
+    return f"WITH {ctes}\n{load(final)}"
