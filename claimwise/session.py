@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory set on the
-    SparkContext). Only when neither is set, as in a bare local session, the SQL
-    warehouse folder is used. The session's settings are never changed.
+    SparkContext). A local session without one uses the SQL warehouse folder; a
+    cluster session without one is an error, as its executors share no other
+    folder. The session's settings are never changed.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return warehouse.rstrip("/") + "/_claimwise_checkpoints"
 
@@ -46,6 +51,9 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_written: list[str] = []
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as Parquet in the shared folder and return the re-read table.
 
@@ -53,12 +61,55 @@ def checkpointed(df: DataFrame) -> DataFrame:
     (with column pruning and filter pushdown) instead of re-planning and
     re-running the upstream plan, and a lost executor is recovered from the saved
     copy. The plan runs once; a folder is never reused, so concurrent jobs cannot
-    collide.
+    collide. ``release_tables`` removes the copies when their results are no
+    longer needed.
     """
     spark = df.sparkSession
     path = shared_dir(spark).rstrip("/") + "/materialized/" + uuid.uuid4().hex
+    _written.append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_tables(spark: SparkSession, since: int = 0) -> None:
+    """Remove the tables that ``checkpointed`` wrote in this process, from the ``since``-th on.
+
+    DataFrames built on them can't be read afterwards, so call it once their
+    results are written or collected.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while len(_written) > since:
+        path = hadoop(_written.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Within the block, the yielded function saves tables as ``checkpointed`` does; they go when it ends.
+
+    For jobs of several steps over a large corpus: while the block runs, Spark
+    also drops the shuffle files of each step that has been written, so disk use
+    is that of the largest step and not of their sum.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    own: list[str] = []
+
+    def save(df: DataFrame) -> DataFrame:
+        saved = checkpointed(df)
+        own.append(_written[-1])
+        return saved
+
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield save
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+        others = [path for path in _written if path not in own]
+        _written[:] = others + own
+        release_tables(spark, len(others))
 
 
 class LazyTables(Mapping):
