@@ -56,7 +56,7 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
 LEAST_SCORE = 0.6
-LEAST_IN_ARTICLE = 0.15  # where the page marks its article, only stray pieces inside it are left out
+LEAST_IN_ARTICLE = 0.08  # where the page marks its article, only stray pieces inside it are left out
 OUTSIDE_ARTICLE = 0.05
 
 

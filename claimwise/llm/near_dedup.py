@@ -231,6 +231,14 @@ def _linked(
     return save(links.union(_confirmed(across, sets, percent)))
 
 
+def without_near_copies(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: one text for each group of near-duplicates."""
+    found = near_duplicates(docs, percent, size).where("kept")
+    kept = found.select(F.struct("doc_id", "text_key").alias("place")).distinct()
+    place = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    return docs.select(F.struct("*").alias("row"), place.alias("place")).join(kept, "place").select("row.*")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document at 85 % similarity of five-word shingles."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), percent=85, size=5)
