@@ -26,6 +26,8 @@ HASH_BITS = 20
 TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
 FEATURES = 1500
+STEPS = 300
+DECAY = 3e-3
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
@@ -102,13 +104,17 @@ def train(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
     return model
 
 
-def _logistic_regression(x: np.ndarray, y: np.ndarray, bias: float, steps: int = 300, decay: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Weights and bias by accelerated gradient descent with squared-weight decay."""
-    curve = 0.25 * float((x**2).sum(axis=1).mean()) + 0.25 + decay
+def _logistic_regression(x: np.ndarray, y: np.ndarray, bias: float, steps: int = STEPS, decay: float = DECAY) -> tuple[np.ndarray, float]:
+    """Weights and bias by accelerated gradient descent with squared-weight decay.
+
+    The rarer class weighs more, by the square root of what would even out the classes.
+    """
+    importance = np.sqrt(np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))).astype(np.float32)
+    curve = 0.25 * float(importance @ ((x**2).sum(axis=1) + 1)) / len(y) + decay
     weight = ahead = np.zeros(x.shape[1], np.float32)
     bias_ahead = bias
     for step in range(steps):
-        error = probability(x @ ahead + bias_ahead).astype(np.float32) - y
+        error = importance * (probability(x @ ahead + bias_ahead).astype(np.float32) - y)
         new = ahead - (x.T @ error / len(y) + decay * ahead) / curve
         new_bias = bias_ahead - float(error.mean()) / curve
         speed = step / (step + 3)
