@@ -71,16 +71,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_tables(spark: SparkSession, since: int = 0) -> None:
-    """Remove the tables that ``checkpointed`` wrote in this process, from the ``since``-th on.
+def release_tables(spark: SparkSession, paths: list[str] | None = None) -> None:
+    """Remove tables that ``checkpointed`` wrote in this process: those at ``paths``, or all.
 
     DataFrames built on them can't be read afterwards, so call it once their
     results are written or collected.
     """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    while len(_written) > since:
-        path = hadoop(_written.pop())
+    for written in [x for x in _written if paths is None or x in paths]:
+        path = hadoop(written)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _written.remove(written)
 
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -107,9 +108,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield save
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-        others = [path for path in _written if path not in own]
-        _written[:] = others + own
-        release_tables(spark, len(others))
+        release_tables(spark, own)
 
 
 class LazyTables(Mapping):
