@@ -5,7 +5,9 @@ looks at short runs; only runs that repeat at one length are extended to twice
 that length, until the wanted length is reached or no candidate survives. A
 long run is represented at the level below by the one shorter run inside it that
 has the smallest key. Equal long runs pick equal shorter ones, so none is lost,
-while only about a quarter of all positions are shuffled.
+while only about a quarter of all positions are shuffled. Runs are compared by
+64-bit keys: among a million million candidates, one run in ten million is taken
+for another.
 
 All levels are Spark groupings by key with map-side combining, so a passage that
 a third of all documents share costs no more than one that two of them share.
@@ -51,8 +53,7 @@ def _level(below: int, length: int, above: int | None):
 
     ``below`` is the length of the level before (0: none), whose repeated keys
     come in column ``seeds``. With a level ``above``, only the windows that
-    represent one of its windows are emitted; at the last level all are, with a
-    second key that makes a chance collision negligible.
+    represent one of its windows are emitted; at the last level all are.
     """
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,6 @@ def _level(below: int, length: int, above: int | None):
             for row, data, offsets in words.blocks(batch.column("text")):
                 hashes, first = words.hash_words(data, offsets)
                 keys, text, word = words.windows(hashes, first, length)
-                check = words.windows(hashes, first, length, seed=1)[0] if above is None else None
                 alive = np.ones(len(keys), bool)
                 if below:
                     shorter, _, at = words.windows(hashes, first, below)
@@ -75,12 +75,8 @@ def _level(below: int, length: int, above: int | None):
                     keys = low[word]
                     alive = keys != np.uint64(2**64 - 1)
                     alive[1:] &= (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
-                columns = [ids[row + text[alive]], keys[alive].view(np.int64)]
-                if check is not None:
-                    columns.append(check[alive].view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in columns], names=["doc_id", "key", "check"][: len(columns)]
-                )
+                columns = [pa.array(ids[row + text[alive]]), pa.array(keys[alive].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key"])
 
     return candidates
 
@@ -99,24 +95,19 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     Rows without an id or text take no part.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    lengths = level_lengths(window)
+    lengths = [0, *level_lengths(window), None]
     found = None
     with scratch_tables(docs.sparkSession) as save:
-        for i, length in enumerate(lengths):
-            last = i == len(lengths) - 1
+        for below, length, above in zip(lengths, lengths[1:], lengths[2:], strict=False):
             source = texts if found is None else texts.join(found, "doc_id")
-            step = _level(lengths[i - 1] if i else 0, length, None if last else lengths[i + 1])
-            by = ["key", "check"] if last else ["key"]
-            schema = "doc_id long, " + ", ".join(f"{name} long" for name in by)
-            candidates = save(source.mapInArrow(step, schema))
-            shared = (
-                candidates.groupBy(*by)
-                .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                .where("first_id < last_id")
-            )
-            shared = candidates.join(shared, by).where("doc_id > first_id" if last else "true")
-            found = shared.groupBy("doc_id").agg(F.collect_set("key").alias("seeds"))
-            found = checkpointed(found) if last else save(found)
+            with scratch_tables(docs.sparkSession) as save_level:
+                candidates = save_level(source.mapInArrow(_level(below, length, above), "doc_id long, key long"))
+                shared = candidates.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                shared = candidates.join(shared.where("first_id < last_id"), "key")
+                if above is None:
+                    shared = shared.where("doc_id > first_id")
+                found = shared.groupBy("doc_id").agg(F.collect_set("key").alias("seeds"))
+                found = checkpointed(found) if above is None else save(found)
     return found
 
 

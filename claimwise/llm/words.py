@@ -97,14 +97,12 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     return hashes, np.array([0, len(hashes)])
 
 
-def windows(
-    hashes: np.ndarray, first: np.ndarray, length: int, seed: int = 0
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all runs of ``length`` words inside one text, with each one's text and first word."""
     count = np.maximum(np.diff(first) - length + 1, 0)
     text = np.repeat(np.arange(len(count)), count)
     word = np.arange(len(text)) + np.repeat(first[:-1] - (np.cumsum(count) - count), count)
-    places = np.random.default_rng(length * 1000 + seed).integers(1, 2**63, length, dtype=np.uint64)
+    places = np.random.default_rng(length).integers(1, 2**63, length, dtype=np.uint64)
     rolled = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
     for i, place in enumerate(places):
         rolled += hashes[i : i + len(rolled)] * (place * np.uint64(2) + np.uint64(1))
