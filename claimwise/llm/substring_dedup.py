@@ -103,7 +103,8 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
             with scratch_tables(docs.sparkSession) as save_level:
                 candidates = save_level(source.mapInArrow(_level(below, length, above), "doc_id long, key long"))
                 shared = candidates.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                shared = candidates.join(shared.where("first_id < last_id"), "key")
+                shared = save_level(shared.where("first_id < last_id"))  # a plain join, whose hot keys Spark can split
+                shared = candidates.join(shared, "key")
                 if above is None:
                     shared = shared.where("doc_id > first_id")
                 found = shared.groupBy("doc_id").agg(F.collect_set("key").alias("seeds"))
