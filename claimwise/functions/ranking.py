@@ -14,12 +14,6 @@ keep the work spread out:
    a function of the cumulative counts of the distinct values.
 3. Results are joined back on the value; adaptive execution broadcasts the
    distinct-value table when it is small and splits skewed keys when it is not.
-
-Size check: when the table being ordered has at most ``local_limit`` rows
-(``spark.claimwise.rank.localLimit``, default 200000), checked with a bounded
-``limit(...).count()``, one window numbers it in a single task; the bound makes
-that task's work fixed no matter how large the claims data grows. Beyond the
-limit the distributed path above runs.
 """
 
 from __future__ import annotations
@@ -29,34 +23,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-LOCAL_LIMIT_CONF = "spark.claimwise.rank.localLimit"
-DEFAULT_LOCAL_LIMIT = 200_000
+from claimwise.session import checkpointed
 
 
 def _partition_count(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """True when ``df`` has at most the configured local limit of rows (reads at most limit + 1 rows)."""
-    limit = int(df.sparkSession.conf.get(LOCAL_LIMIT_CONF, str(DEFAULT_LOCAL_LIMIT)))
-    return df.limit(limit + 1).count() <= limit
-
-
-def _local_positions(df: DataFrame, order, weight, position_col, running_col) -> DataFrame:
-    """Positions and running sums from one window; callers have checked that ``df`` is bounded."""
-    w = Window.orderBy(*order)
-    everything = Window.partitionBy()
-    out = df.withColumn(position_col, F.row_number().over(w).cast("long")).withColumn(
-        "_rows_total", F.count(F.lit(1)).over(everything)
-    )
-    if weight is not None:
-        out = out.withColumn(running_col, F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        out = out.withColumn("_weight_total", F.sum(F.col(weight)).over(everything))
-    return out
-
-
 def ordered_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -71,10 +44,9 @@ def ordered_positions(
     tied rows matter. The running sum includes the current row. The totals of
     all rows and all weight come along as ``_rows_total`` and ``_weight_total``.
     """
-    if ranges is None and fits_one_task(df):
-        return _local_positions(df, order, weight, position_col, running_col)
     n = ranges or _partition_count(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Saved, as a second evaluation would sample other boundaries than the first.
+    ranged = checkpointed(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     within = Window.partitionBy("_range").orderBy(*order)
     numbered = ranged.withColumn("_pos_in_range", F.row_number().over(within))
     if weight is not None:
@@ -172,7 +144,8 @@ def with_rank_stats(
     The statistics are computed over ``base`` (default ``df``). Pass the same
     ``base`` when attaching several rankings in a row so that each ranking reads
     the base once, keeping the plan linear instead of doubling it per ranking.
-    With ``prefix`` the columns are named ``<prefix>_dense`` and so on.
+    A ``value`` that is computed (a sum of doubles, say) must come from a saved
+    table: the statistics are joined back on equality. With ``prefix`` the columns are named ``<prefix>_dense`` and so on.
     """
     by = list(by)
     source = df if base is None else base

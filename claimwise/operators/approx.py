@@ -51,13 +51,18 @@ def approx_monthly_members(claims: DataFrame, lg_config_k: int = 14) -> DataFram
 
     The sketch stays an exact coupon list or set until it holds thousands of
     entries, so small counts come out exact; above that the relative standard
-    error at ``lg_config_k`` 14 is about 0.8 %. Sketch unions do not depend on
-    how rows were partitioned.
+    error at ``lg_config_k`` 14 is about 0.8 %. A sketch fed row by row is read
+    with another estimator than a merged one, so members are sketched in fixed
+    hash buckets and always merged: the result doesn't depend on partitioning.
     """
-    agg = claims.groupBy("service_month", "service_category").agg(
+    bucket = F.pmod(F.xxhash64("member_id"), F.lit(16)).alias("_bucket")
+    sketched = claims.groupBy("service_month", "service_category", bucket).agg(
         F.count(F.lit(1)).alias("claims"),
         F.hll_sketch_agg("member_id", lg_config_k).alias("_sketch"),
     )
+    agg = sketched.groupBy("service_month", "service_category").agg(
+        F.sum("claims").alias("claims"), F.hll_union_agg("_sketch").alias("_sketch")
+    )
     return agg.select(
         "service_month",
         "service_category",

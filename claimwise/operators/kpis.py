@@ -259,7 +259,7 @@ def cost_drivers(claims: DataFrame) -> DataFrame:
         money_total("paid_amount").alias("total_paid"),
         money_total("allowed_amount").alias("total_allowed"),
         F.avg("denial_flag").cast("double").alias("denial_rate"),
-        F.avg("paid_amount").cast("double").alias("avg_paid_per_claim"),
+        (F.sum("paid_amount").cast("double") / F.count("paid_amount")).alias("avg_paid_per_claim"),
         money_total("medicare_benchmark_amount").alias("benchmark_total"),
     )
     agg = with_scalar(agg, "_grand", claims.agg(money_total("paid_amount").alias("_grand")))

@@ -19,6 +19,7 @@ from claimwise.functions.ranking import (
     with_rank_stats,
     with_rank_stats_many,
 )
+from claimwise.session import checkpointed
 
 PROVIDER_KEYS = ["provider_id", "provider_name", "region"]
 
@@ -68,7 +69,7 @@ def add_efficiency(
     absolute variance; higher is worse. Rank and tiers use the score rounded to
     10 decimals so float noise cannot split ties.
     """
-    base = _with_abs_variance(kpis)
+    base = checkpointed(_with_abs_variance(kpis))
     measures = ["average_cost_per_claim", "denial_rate", "pmpm_contribution", "_abs_variance_pct"]
     df = with_rank_stats_many(base, measures, [f"_r{i}" for i in range(len(measures))])
     terms = [
@@ -308,12 +309,17 @@ def provider_segments(clustered: DataFrame) -> DataFrame:
         F.abs(F.avg("benchmark_variance_pct")).alias("var"),
     )
     neg_id = -F.col("provider_cluster")
+
+    def known(mean: str, tie: Column) -> Column:
+        """Sort key of a cluster; one without the mean doesn't compete."""
+        return F.when(F.col(mean).isNotNull(), F.struct(F.col(mean), tie))
+
     extremes = stats.agg(
         F.struct(
-            F.max_by("provider_cluster", F.struct(F.col("paid"), neg_id)).alias("c0"),
-            F.max_by("provider_cluster", F.struct(F.col("denial"), neg_id)).alias("c1"),
-            F.min_by("provider_cluster", F.struct(F.col("eff"), F.col("provider_cluster"))).alias("c2"),
-            F.max_by("provider_cluster", F.struct(F.col("var"), neg_id)).alias("c3"),
+            F.max_by("provider_cluster", known("paid", neg_id)).alias("c0"),
+            F.max_by("provider_cluster", known("denial", neg_id)).alias("c1"),
+            F.min_by("provider_cluster", known("eff", F.col("provider_cluster"))).alias("c2"),
+            F.max_by("provider_cluster", known("var", neg_id)).alias("c3"),
         )
     )
     clustered = with_scalar(clustered, "_extremes", extremes)

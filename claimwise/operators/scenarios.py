@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.parse import div_or_zero, safe_div, with_scalar
 from claimwise.functions.ranking import with_rank_stats
+from claimwise.session import checkpointed
 
 ROLLUP_KEYS = ["provider_id", "provider_name", "service_category"]
 
@@ -200,6 +201,7 @@ PROVIDER_ROLLUP_COLUMNS = [
 def provider_rollup(marked: DataFrame, scenarios: list[Scenario]) -> DataFrame:
     """Per scenario × provider × category: baseline vs simulated paid and variance, impacts and risk rank."""
     rolled = _rolled(marked, scenarios, ROLLUP_KEYS).withColumn("_abs6", F.round(F.abs(F.col("dollar_impact")), 6))
+    rolled = checkpointed(rolled)
     ranked = with_rank_stats(rolled, "_abs6", descending=True, by=["scenario_name"], prefix="_rk")
     return ranked.withColumn("risk_rank", F.col("_rk_dense").cast("int")).select(*PROVIDER_ROLLUP_COLUMNS)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.operators import fhir_bronze, fhir_gold, fhir_quality, fhir_silver
-from claimwise.session import LazyTables, checkpointed, table_path
+from claimwise.session import LazyTables, checkpointed, output_root, table_path
 from claimwise.sources import fhir as fhir_source
+from claimwise.sources.sinks import csv_sink, metrics_json_sink
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,12 +220,18 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beneficiary_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fhir_quality.beneficiary_manifest(silver_tables(spark, data_dir))
+    """The manifest, also written as CSV into the output folder."""
+    manifest = checkpointed(fhir_quality.beneficiary_manifest(silver_tables(spark, data_dir)))
+    csv_sink(manifest, output_root(spark, "beneficiary_manifest"), sort_by=["beneficiary_alias"])
+    return manifest
 
 
 def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold metrics, also written as JSON into the output folder."""
     silver = silver_tables(spark, data_dir)
-    return fhir_quality.gold_summary(silver, fhir_gold.build_gold(silver))
+    summary = checkpointed(fhir_quality.gold_summary(silver, fhir_gold.build_gold(silver)))
+    metrics_json_sink(summary, output_root(spark, "gold_summary"))
+    return summary
 
 
 def population_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

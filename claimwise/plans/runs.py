@@ -169,8 +169,7 @@ def fhir_population_run(spark: SparkSession, data_dir: str, root: str | None = N
     gold = _gold_write(silver, out)
     basis = table_sink(fhir_gold.claim_cost_basis(silver), os.path.join(out, "claim_cost_basis"))
     table_sink(fhir_quality.dataset_manifest(bronze, silver, gold, audit), os.path.join(out, "dataset_manifest"))
-    csv_sink(fhir_quality.beneficiary_manifest(silver), os.path.join(out, "beneficiary_manifest"), single_file=True,
-             sort_by=["beneficiary_alias"])
+    csv_sink(fhir_quality.beneficiary_manifest(silver), os.path.join(out, "beneficiary_manifest"), sort_by=["beneficiary_alias"])
     population = table_sink(
         fhir_quality.population_reconciliation(bronze, silver, {**gold, "claim_cost_basis": basis}),
         os.path.join(out, "population_reconciliation"),

@@ -38,3 +38,11 @@ def test_approximate_aggregates_within_bounds(spark, small_dir):
     exact_counts = dict(zip(counts.procedure_code, counts["count"]))
     assert all(abs(r.approx_claims - exact_counts[r.procedure_code]) <= 0.001 * n for r in top.itertuples())
     assert list(top["rank"]) == list(range(1, len(top) + 1)) and len(top) <= 50
+
+
+def test_member_estimates_do_not_depend_on_partitioning(spark):
+    from claimwise.operators.approx import approx_monthly_members
+
+    claims = spark.range(200_000).selectExpr("'2024-01' service_month", "'Lab' service_category", "concat('M', id) member_id")
+    found = {approx_monthly_members(claims.repartition(n)).first().approx_members for n in (1, 2, 8, 40)}
+    assert len(found) == 1 and abs(found.pop() - 200_000) < 6000

@@ -78,19 +78,16 @@ def test_ordered_positions_running_sum(spark):
     assert (pdf["_rows_total"] == 200).all()
 
 
-@pytest.fixture()
-def distributed(spark):
-    """Force the range-partitioned path by setting the one-task limit to zero."""
-    spark.conf.set("spark.claimwise.rank.localLimit", "0")
-    yield
-    spark.conf.unset("spark.claimwise.rank.localLimit")
-
-
-def test_distributed_path_matches_local(values, distributed):
-    test_rank_statistics_match_pandas(values)
-    test_grouped_ranks_match_pandas(values)
-    test_exact_quantiles_match_numpy(values)
-    test_observed_quantiles(values)
+def test_positions_and_running_sums_of_many_rows(spark):
+    """So many rows that Spark only samples them to choose the ranges."""
+    n = 400_000
+    rows = spark.range(n, numPartitions=7).select("id", F.pmod(F.xxhash64("id"), F.lit(1000)).alias("w"))
+    order = [F.col("w").desc(), F.col("id").asc()]
+    got = ordered_positions(rows, order, weight="w", position_col="k", running_col="run", ranges=9).select("id", "w", "k", "run", "_weight_total")
+    pdf = got.toPandas().sort_values(["w", "id"], ascending=[False, True])
+    assert (pdf["k"].to_numpy() == np.arange(1, n + 1)).all()
+    assert (pdf["run"].to_numpy() == pdf["w"].cumsum().to_numpy()).all()
+    assert (pdf["_weight_total"] == pdf["w"].sum()).all()
 
 
 def test_many_measures_in_one_pass(spark):
