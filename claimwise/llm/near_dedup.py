@@ -131,6 +131,14 @@ def _sets(size: int):
     return run
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
+            keys = np.frombuffer(shingles.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node, np.int64)), pa.array(keys)], names=["node", "shingle"])
+
+
 def _similar(percent: int):
     """Arrow function that keeps the pairs whose full sets reach ``percent`` of similarity."""
 
@@ -165,18 +173,37 @@ def _unlike(short_sketches: int) -> Column:
     return reduce(lambda x, y: x + y, map(differing, range(short_sketches)))
 
 
-def _across(members: DataFrame, component: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs under one key that lie in different components and whose sketches are close enough."""
+def _own_shingles(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Number of shingles of each node in ``rows`` that no other node there has: node and own."""
+    elements = sets.join(rows.select("node").distinct(), "node").select("node", "shingles").mapInArrow(_elements, "node long, shingle long")
+    holders = elements.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    return holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _across(
+    members: DataFrame, component: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Pairs under one key that lie in different components and can be similar enough.
+
+    Their sketches must be close, and the shingles that each shares with any other
+    candidate must suffice for the similarity. The second test is exact. It spares
+    the comparisons within a large group of texts that each have edits of their own.
+    """
     placed = members.join(component, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = placed.join(mixed.select("key"), "key").join(nodes.select("node", "bands", "bits"), "node")
+    placed = save(placed.join(mixed.select("key"), "key"))
+    known = nodes.select("node", "bands", "bits", "n_shingles").join(_own_shingles(placed, sets), "node", "left")
+    known = known.withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
+    rows = placed.join(known, "node")
     likeness = percent / 100
     agree = likeness + (1 - likeness) / 16
     least = COORDINATES * agree - MARGIN * (COORDINATES * agree * (1 - agree)) ** 0.5
     near = _unlike(COORDINATES // 16) <= int(COORDINATES - least)
+    enough = F.least("x.common", "y.common") * (100 + percent) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
     other = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-    return rows.alias("x").join(rows.alias("y"), other & near & once).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    pairs = rows.alias("x").join(rows.alias("y"), other & enough & near & once)
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
@@ -194,7 +221,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
         schema = "doc_id long, text_key long, node long, n_shingles long, bands array<long>, bits array<long>"
         sketches = save(texts.mapInArrow(_sketched(size), schema))
         nodes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("node")
-        nodes = save(nodes.agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
+        same = (F.first(name).alias(name) for name in ("n_shingles", "bands", "bits"))
+        nodes = save(nodes.agg(F.min("doc_id").alias("doc"), *same))
         links = _linked(texts, nodes, percent, size, save)
         component = save(connected_components(links, save))
         found = nodes.select("node", "doc").join(component, "node", "left")
@@ -227,7 +255,7 @@ def _linked(
     sets = save(shared.mapInArrow(_sets(size), "node long, shingles binary"))
     links = save(_confirmed(spokes, sets, percent))
     first = save(connected_components(links, save))
-    across = save(_across(members.select("key", "node"), first, nodes, percent))
+    across = save(_across(members.select("key", "node"), first, nodes, sets, percent, save))
     return save(links.union(_confirmed(across, sets, percent)))
 
 
