@@ -296,7 +296,7 @@ def adjudication_profile(resources: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"),
         F.count("amount").alias("with_amount"),
         F.array_join(F.array_sort(F.collect_set("claim_type")), "|").alias("claim_types"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("carin")))), "|").alias("carin_codes"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("carin")))), "|").alias("carin_codes"),
     )
     description = literal_map(PROFILER_CODE_DESCRIPTIONS)[F.col("code")]
     meaning = _meaning_map()[F.col("code")]

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from claimwise.streaming.bronze_state import BronzeState
+from claimwise.streaming.fhir_ingest import incremental_run
 from claimwise.plans import claims_inputs, claims_tables, runs
 
 
@@ -23,6 +27,39 @@ def test_incremental_and_stream_match_batch_bronze(spark, small_dir, scratch_dir
     assert rows(runs.fhir_stream_ingest(spark, small_dir, stream_root)) == batch
 
 
+def test_stopped_run_is_repeated_without_loss(spark, scratch_dir, monkeypatch):
+    """Small made-up files; the second run stops before it is recorded, then runs again."""
+
+    def patient(name, landed):
+        return (f"{name}-{landed}", landed, "clinic", f'{{"resourceType": "Patient", "id": "{name}"}}')
+
+    schema = "file_path string, day int, source_system string, content string"
+    landed = [patient("a", 1), patient("b", 1), patient("a", 2), patient("c", 2), ("broken", 2, "clinic", "{")]
+    files = spark.createDataFrame(landed, schema).selectExpr(
+        "file_path", "timestamp_seconds(day) AS landed_at", "source_system", "content"
+    )
+    state = BronzeState(spark, os.path.join(scratch_dir, "bronze"))
+    incremental_run(spark, files.where("landed_at = timestamp_seconds(1)"), scratch_dir)
+    before = rows(state.table())
+    finish = spark.createDataFrame
+
+    def stop(data, schema=None, **options):
+        if data:
+            raise KeyboardInterrupt
+        return finish(data, schema, **options)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(spark, "createDataFrame", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental_run(spark, files, scratch_dir)
+    assert rows(state.table()) == before
+    incremental_run(spark, files, scratch_dir)
+    incremental_run(spark, files, scratch_dir)
+    assert sorted(r.file_path for r in state.table().collect()) == ["a-1", "b-1", "broken", "c-2"]
+    audit = state.batches().select("batch_id", "discovered", "inserted", "skipped", "unclassified_rows")
+    assert rows(audit) == [(1, 2, 2, 0, 2), (2, 3, 2, 1, 3), (3, 0, 0, 0, 0)]
+
+
 def test_streaming_monthly_trends_match_batch(spark, small_dir, scratch_dir):
     streamed = rows(runs.claims_stream_monthly(spark, small_dir, scratch_dir))
     assert streamed == rows(claims_tables.monthly_trends(spark, small_dir))
