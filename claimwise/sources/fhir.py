@@ -3,7 +3,9 @@
 Each landed file is one row of text (a table of files, or ``read_fhir_directory``
 for a folder of ``*.json``). The text is parsed once into a Variant with
 ``try_parse_json``; malformed text becomes NULL rather than an error. Bundles are
-unnested with ``posexplode_outer`` so an entry keeps its 0-based position.
+unnested with ``posexplode_outer`` so an entry keeps its 0-based position. A
+Variant has a largest size, so large Bundles are first split into the texts of
+their resources, and each of these is parsed on its own.
 
 A file is one value in one task, so a single huge Bundle cannot be split; the
 work still spreads over files, which is where the volume is.
@@ -34,6 +36,9 @@ BRONZE_COLUMNS = [
     "source_system",
     "ingested_at",
 ]
+#: Bundles with longer text are split before parsing.
+LARGE_BYTES = 16 << 20
+LARGE_BUNDLE = "resourceType string, id string, entry array<struct<resource:string>>, _corrupt_record string"
 PROVENANCE_COLUMNS = ["provenance_classification", "source_dataset", "beneficiary_alias"]
 
 
@@ -78,15 +83,33 @@ def resource_fields(v: Column, raw: Column | None = None) -> dict[str, Column]:
     }
 
 
+def with_document(files: DataFrame) -> DataFrame:
+    """Add the parsed content: ``_large`` for Bundles over ``LARGE_BYTES``, else the Variant ``_doc``.
+
+    ``_large`` holds the id and the text of each entry's resource.
+    """
+    split = F.from_json("content", LARGE_BUNDLE, {"mode": "PERMISSIVE"})
+    large = files.withColumn("_split", F.when(F.octet_length("content") > LARGE_BYTES, split))
+    whole = F.col("_split._corrupt_record").isNull() & (F.col("_split.resourceType") == "Bundle")
+    large = large.withColumn("_large", F.when(whole, F.col("_split"))).drop("_split")
+    return large.withColumn("_doc", F.when(F.col("_large").isNull(), F.try_parse_json("content")))
+
+
+def _entry_resources() -> Column:
+    """The resource of every Bundle entry as a Variant, NULL where an entry has none."""
+    entries = _get(F.col("_doc"), "$.entry", "array<variant>")
+    split = F.transform("_large.entry", lambda e: F.try_parse_json(e["resource"]))
+    return F.when(F.col("_large").isNotNull(), split).otherwise(F.transform(entries, lambda e: _get(e, "$.resource", "variant")))
+
+
 def parsed_files(files: DataFrame) -> DataFrame:
-    """Landed files with the content parsed once into ``_doc`` and ``_is_bundle`` set."""
-    doc = F.try_parse_json(F.col("content"))
-    parsed = files.select("file_path", "source_system", F.col("landed_at").alias("ingested_at"), "content", doc.alias("_doc"))
+    """Landed files with the content parsed once (see ``with_document``) and ``_is_bundle`` set."""
+    landed = files.select("file_path", "source_system", F.col("landed_at").alias("ingested_at"), "content")
+    large = F.col("_large").isNotNull()
     # Text that parses and starts with '{' is an object; no copy of the document is needed to tell.
-    is_object = F.col("_doc").isNotNull() & F.col("content").rlike(r"^\s*\{")
-    return parsed.withColumn("_is_object", is_object).withColumn(
-        "_is_bundle", F.col("_is_object") & (F.coalesce(_get(F.col("_doc"), "$.resourceType", "string"), F.lit("")) == "Bundle")
-    )
+    is_object = large | (F.col("_doc").isNotNull() & F.col("content").rlike(r"^\s*\{"))
+    is_bundle = F.coalesce(_get(F.col("_doc"), "$.resourceType", "string"), F.lit("")) == "Bundle"
+    return with_document(landed).withColumn("_is_object", is_object).withColumn("_is_bundle", large | (F.col("_is_object") & is_bundle))
 
 
 def _bronze_select(
@@ -120,17 +143,14 @@ def bronze_rows_with_variant(files: DataFrame) -> DataFrame:
     parsed = parsed_files(files)
     doc = F.col("_doc")
     bundle = F.col("_is_bundle")
-    entries = _get(doc, "$.entry", "array<variant>")
-    items = F.when(bundle, F.transform(entries, lambda e: _get(e, "$.resource", "variant"))).otherwise(
-        F.array(F.when(F.col("_is_object"), doc))
-    )
+    items = F.when(bundle, _entry_resources()).otherwise(F.array(F.when(F.col("_is_object"), doc)))
     exploded = parsed.select(
         "file_path",
         "source_system",
         "ingested_at",
         "_is_object",
         "_is_bundle",
-        F.when(bundle, _get(doc, "$.id", "string")).alias("_bundle_id"),
+        F.when(bundle, F.coalesce("_large.id", _get(doc, "$.id", "string"))).alias("_bundle_id"),
         F.when(~bundle & ~F.col("_is_object"), F.col("content")).alias("_bad_text"),
         F.posexplode_outer(items).alias("_pos", "_res"),
     ).withColumn("_raw", F.to_json(F.col("_res")))
@@ -218,8 +238,8 @@ class FhirValidationError(ValueError):
 
 def fhir_strict_violations(files: DataFrame) -> DataFrame:
     """One row per violation (file_path, entry_index, reason); no rows means every file is valid."""
-    parsed = files.select("file_path", "content", F.try_parse_json(F.col("content")).alias("_doc"))
-    doc = F.col("_doc")
+    parsed = with_document(files.select("file_path", "content"))
+    doc, large = F.col("_doc"), F.col("_large").isNotNull()
     rtype = _get(doc, "$.resourceType", "string")
     is_obj = is_json_object(doc)
     entry_present = _get(doc, "$.entry", "variant").isNotNull() & ~F.coalesce(
@@ -228,7 +248,8 @@ def fhir_strict_violations(files: DataFrame) -> DataFrame:
     entry_array = _get(doc, "$.entry", "array<variant>")
     supported = SUPPORTED_RESOURCE_TYPES + ["Bundle"]
     file_reason = (
-        F.when(doc.isNull(), F.lit("invalid_json"))
+        F.when(large, F.lit(None))
+        .when(doc.isNull(), F.lit("invalid_json"))
         .when(~is_obj, F.lit("not_an_object"))
         .when(rtype.isNull() | (rtype == ""), F.lit("missing_resourceType"))
         .when(~rtype.isin(*supported), F.lit("unsupported_resourceType"))
@@ -237,13 +258,13 @@ def fhir_strict_violations(files: DataFrame) -> DataFrame:
     file_level = parsed.select("file_path", F.lit(None).cast("int").alias("entry_index"), file_reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    bundles = parsed.where(is_obj & (rtype == "Bundle")).select(
-        "file_path", F.posexplode(F.coalesce(entry_array, F.array().cast("array<variant>"))).alias("_pos", "_entry")
+    bundles = parsed.where(large | (is_obj & (rtype == "Bundle"))).select(
+        "file_path", F.posexplode(_entry_resources()).alias("_pos", "_resource")
     )
-    res = _get(F.col("_entry"), "$.resource", "variant")
+    res = F.col("_resource")
     etype = _get(res, "$.resourceType", "string")
     entry_reason = (
-        F.when(~is_json_object(F.col("_entry")) | ~is_json_object(res), F.lit("entry_missing_resource"))
+        F.when(~is_json_object(res), F.lit("entry_missing_resource"))
         .when(etype.isNull() | (etype == ""), F.lit("missing_resourceType"))
         .when(~etype.isin(*SUPPORTED_RESOURCE_TYPES), F.lit("unsupported_resourceType"))
     )

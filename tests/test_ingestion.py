@@ -6,13 +6,15 @@ import os
 
 import pytest
 
+from claimwise.plans import claims_inputs, claims_tables, runs
+from claimwise.session import read_table
+from claimwise.sources import fhir
 from claimwise.streaming.bronze_state import BronzeState
 from claimwise.streaming.fhir_ingest import incremental_run
-from claimwise.plans import claims_inputs, claims_tables, runs
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_incremental_and_stream_match_batch_bronze(spark, small_dir, scratch_dir):
@@ -60,6 +62,13 @@ def test_stopped_run_is_repeated_without_loss(spark, scratch_dir, monkeypatch):
     assert rows(audit) == [(1, 2, 2, 0, 2), (2, 3, 2, 1, 3), (3, 0, 0, 0, 0)]
 
 
+def test_split_bundles_give_the_same_rows(spark, small_dir, monkeypatch):
+    files = read_table(spark, small_dir, "fhir_files")
+    whole = rows(fhir.bronze_rows(files)), rows(fhir.fhir_strict_violations(files))
+    monkeypatch.setattr(fhir, "LARGE_BYTES", 0)
+    assert (rows(fhir.bronze_rows(files)), rows(fhir.fhir_strict_violations(files))) == whole
+
+
 def test_streaming_monthly_trends_match_batch(spark, small_dir, scratch_dir):
     streamed = rows(runs.claims_stream_monthly(spark, small_dir, scratch_dir))
     assert streamed == rows(claims_tables.monthly_trends(spark, small_dir))
