@@ -221,20 +221,43 @@ def standardized_features(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _nearest(centers: list[list[float]], cols: list[str]) -> Column:
-    """Index of the nearest center by squared Euclidean distance, ties to the smaller index."""
-    dists = []
-    for j, c in enumerate(centers):
-        d = None
-        for k, name in enumerate(cols):
-            term = (F.col(name) - F.lit(float(c[k]))) ** 2
-            d = term if d is None else d + term
-        dists.append(F.struct(d.alias("d"), F.lit(j).alias("j")))
-    return F.least(*dists).getField("j") if len(dists) > 1 else F.lit(0)
-
-
-def provider_clusters(
-    kpis_with_efficiency: DataFrame, n_clusters: int = 4, seed: int = 42, n_starts: int = 10, max_refine: int = 50
-) -> DataFrame:
+    """The nearest center as (d: squared Euclidean distance, j: index), ties to the smaller index."""
+    found = [
+        F.struct(sum(((F.col(name) - F.lit(x)) ** 2 for name, x in zip(cols, c)), F.lit(0.0)).alias("d"), F.lit(j).alias("j"))
+        for j, c in enumerate(centers)
+    ]
+    return F.least(*found) if len(found) > 1 else found[0]
+
+
+def settle_clusters(rows: DataFrame, centers: list[list[float]], cols: list[str]) -> DataFrame:
+    """Lloyd steps from ``centers`` until every row sits with its nearest member mean: adds ``_near``.
+
+    A cluster left without rows restarts at the row farthest from its center, so
+    none stays empty while there are enough different rows. Every step lowers the
+    total distance, and the steps end when it falls no further.
+    """
+    lowest = float("inf")
+    while True:
+        assigned = rows.withColumn("_near", _nearest(centers, cols))
+        groups = (
+            assigned.groupBy("_near.j")
+            .agg(F.sum("_near.d").alias("cost"), F.max(F.struct("_near.d", *cols)).alias("far"), *[F.avg(c).alias(c) for c in cols])
+            .collect()
+        )
+        means = {r["j"]: [float(r[c]) for c in cols] for r in groups}
+        empty = [j for j in range(len(centers)) if j not in means]
+        far = max((r["far"] for r in groups), default=None)
+        if empty and far and far["d"] > 0:
+            means[empty[0]] = [float(far[c]) for c in cols]
+        following = [means.get(j, c) for j, c in enumerate(centers)]
+        cost = sum(r["cost"] for r in groups)
+        moved = max(abs(x - y) for old, new in zip(centers, following) for x, y in zip(old, new))
+        if moved < 1e-12 or cost >= lowest:
+            return assigned
+        centers, lowest = following, cost
+
+
+def provider_clusters(kpis_with_efficiency: DataFrame, n_clusters: int = 4, seed: int = 42, n_starts: int = 10) -> DataFrame:
     """K-means clusters of providers on seven standardized financial features.
 
     MLlib fits from ``n_starts`` seeds and the lowest within-cluster cost wins.
@@ -260,17 +283,7 @@ def provider_clusters(
             cost = model.summary.trainingCost
             if best is None or cost < best:
                 best, centers = cost, [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = feats.withColumn("_c", _nearest(centers, zcols))
-    for _ in range(max_refine):
-        means = assigned.groupBy("_c").agg(*[F.avg(z).alias(z) for z in zcols]).collect()
-        new_centers = [list(c) for c in centers]
-        for r in means:
-            new_centers[r["_c"]] = [float(r[z]) for z in zcols]
-        moved = max(abs(a - b) for old, new in zip(centers, new_centers) for a, b in zip(old, new))
-        centers = new_centers
-        assigned = feats.withColumn("_c", _nearest(centers, zcols))
-        if moved < 1e-12:
-            break
+    assigned = settle_clusters(feats, centers, zcols).withColumn("_c", F.col("_near.j"))
     order = (
         assigned.groupBy("_c")
         .agg(F.avg("total_paid").alias("_mean_paid"))

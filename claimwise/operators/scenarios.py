@@ -198,9 +198,14 @@ PROVIDER_ROLLUP_COLUMNS = [
 ]
 
 
+def provider_impacts(marked: DataFrame, scenarios: list[Scenario]) -> DataFrame:
+    """Per scenario × provider × category: baseline vs simulated paid and variance, and impacts."""
+    return _rolled(marked, scenarios, ROLLUP_KEYS)
+
+
 def provider_rollup(marked: DataFrame, scenarios: list[Scenario]) -> DataFrame:
-    """Per scenario × provider × category: baseline vs simulated paid and variance, impacts and risk rank."""
-    rolled = _rolled(marked, scenarios, ROLLUP_KEYS).withColumn("_abs6", F.round(F.abs(F.col("dollar_impact")), 6))
+    """The provider impacts with the dense risk rank of each row within its scenario."""
+    rolled = provider_impacts(marked, scenarios).withColumn("_abs6", F.round(F.abs(F.col("dollar_impact")), 6))
     rolled = checkpointed(rolled)
     ranked = with_rank_stats(rolled, "_abs6", descending=True, by=["scenario_name"], prefix="_rk")
     return ranked.withColumn("risk_rank", F.col("_rk_dense").cast("int")).select(*PROVIDER_ROLLUP_COLUMNS)

@@ -214,9 +214,10 @@ def scenario_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_baseline(priced_claims(spark, data_dir))
 
 
-def _scenario_rollup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[scenarios.Scenario]]:
+def _scenario_impacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[scenarios.Scenario]]:
+    """Provider impacts of all scenarios, without ranks, for the reports that don't show them."""
     marked, scns = scenarios.standard_scenarios(priced_claims(spark, data_dir))
-    return scenarios.provider_rollup(marked, scns), scns
+    return scenarios.provider_impacts(marked, scns), scns
 
 
 def _one_scenario(spark: SparkSession, data_dir: str, index: int) -> DataFrame:
@@ -241,7 +242,7 @@ def scenario_benchmark_alignment(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def scenario_provider_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scenario_rollup(spark, data_dir)[0]
+    return scenarios.provider_rollup(*scenarios.standard_scenarios(priced_claims(spark, data_dir)))
 
 
 def scenario_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,18 +251,18 @@ def scenario_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rollup, scns = _scenario_rollup(spark, data_dir)
-    return scenarios.scenario_summary(rollup, scns)
+    impacts, scns = _scenario_impacts(spark, data_dir)
+    return scenarios.scenario_summary(impacts, scns)
 
 
 def scenario_combined_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    rollup, scns = _scenario_rollup(spark, data_dir)
-    return scenarios.combined_exposure(rollup, [scns[0].name, scns[1].name])
+    impacts, scns = _scenario_impacts(spark, data_dir)
+    return scenarios.combined_exposure(impacts, [scns[0].name, scns[1].name])
 
 
 def scenario_top_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    rollup, scns = _scenario_rollup(spark, data_dir)
-    return scenarios.top_exposure(rollup, scns[3].name)
+    impacts, scns = _scenario_impacts(spark, data_dir)
+    return scenarios.top_exposure(checkpointed(impacts), scns[3].name)
 
 
 def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
