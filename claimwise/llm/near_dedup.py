@@ -1,7 +1,7 @@
 """Near-duplicate documents: fast similarity sketches, banding and exact verification.
 
-Every document becomes a set of word shingles and a sketch of ``COORDINATES``
-values. In each round every shingle is hashed to one coordinate and a value, and
+Every document becomes a set of word shingles and a sketch of as many values as
+the banding has coordinates. In each round every shingle is hashed to one coordinate and a value, and
 an empty coordinate takes the smallest value that falls on it. Later rounds only
 serve what is still empty, and a second series of rounds serves one coordinate
 each, so all are sure to fill. Two sketches agree at a coordinate with a
@@ -29,12 +29,18 @@ from claimwise.llm import words
 from claimwise.llm.components import connected_components
 from claimwise.session import checkpointed, read_table, scratch_tables
 
-COORDINATES = 256
-BAND_ROWS = 8  # a pair at similarity 0.85 misses all 32 bands with a probability of 4 in 100,000
 MARGIN = 3.7  # standard deviations by which a sketch may understate the similarity of a pair
 EMPTY = np.uint64(2**64 - 1)
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands, and of coordinates in each, that finds pairs of ``percent`` similarity or more.
+
+    A pair at 85 % misses all bands with a probability of 4 in 100,000, one at 80 % of 4 in a billion.
+    """
+    return (32, 8) if percent >= 85 else (64, 6)
+
+
 def shingle_keys(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each text's word shingles and the text of each, in order of texts; case of A-Z is ignored.
 
@@ -54,7 +60,7 @@ def shingle_keys(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     return keys[order], text[order]
 
 
-def sketch(keys: np.ndarray, text: np.ndarray, texts: int, size: int = COORDINATES) -> np.ndarray:
+def sketch(keys: np.ndarray, text: np.ndarray, texts: int, size: int) -> np.ndarray:
     """Sketches of ``texts`` sets by rounds of hashed placement; sets without elements stay empty."""
     values = np.full(texts * size, EMPTY)
     for turn in range(2 * size):
@@ -75,9 +81,11 @@ def sketch(keys: np.ndarray, text: np.ndarray, texts: int, size: int = COORDINAT
     return values.reshape(texts, size)
 
 
-def _sketched(size: int):
+def _sketched(size: int, bands_of: tuple[int, int]):
     """Arrow function: set size, set digest, band keys and a short form of the sketch for each text."""
-    weights = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    n_bands, band_rows = bands_of
+    coordinates = n_bands * band_rows
+    weights = np.random.default_rng(5).integers(1, 2**63, coordinates, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,9 +94,9 @@ def _sketched(size: int):
                 keys, text = shingle_keys(data, offsets, size)
                 ends = np.searchsorted(text, np.arange(texts + 1))
                 sets = [np.unique(keys[ends[i] : ends[i + 1]]) for i in range(texts)]
-                values = sketch(keys, text, texts)
-                bands = words.mix((values * weights).reshape(texts, -1, BAND_ROWS).sum(axis=2))
-                short = (words.mix(values) & np.uint64(15)).reshape(texts, -1, 16)
+                values = sketch(keys, text, texts, coordinates)
+                bands = words.mix((values * weights).reshape(texts, n_bands, band_rows).sum(axis=2))
+                short = (words.mix(values) & np.uint64(15)).reshape(texts, coordinates // 16, 16)
                 short = (short << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
                 lists = [
                     pa.ListArray.from_arrays(
@@ -173,6 +181,15 @@ def _unlike(short_sketches: int) -> Column:
     return reduce(lambda x, y: x + y, map(differing, range(short_sketches)))
 
 
+def most_unlike(percent: int) -> int:
+    """Coordinates at which the short sketches of a pair of ``percent`` similarity may differ."""
+    n_bands, band_rows = banding(percent)
+    coordinates, likeness = n_bands * band_rows, percent / 100
+    agree = likeness + (1 - likeness) / 16
+    least = coordinates * agree - MARGIN * (coordinates * agree * (1 - agree)) ** 0.5
+    return int(coordinates - least)
+
+
 def _own_shingles(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Number of shingles of each node in ``rows`` that no other node there has: node and own."""
     elements = sets.join(rows.select("node").distinct(), "node").select("node", "shingles").mapInArrow(_elements, "node long, shingle long")
@@ -195,10 +212,8 @@ def _across(
     known = nodes.select("node", "bands", "bits", "n_shingles").join(_own_shingles(placed, sets), "node", "left")
     known = known.withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
     rows = placed.join(known, "node")
-    likeness = percent / 100
-    agree = likeness + (1 - likeness) / 16
-    least = COORDINATES * agree - MARGIN * (COORDINATES * agree * (1 - agree)) ** 0.5
-    near = _unlike(COORDINATES // 16) <= int(COORDINATES - least)
+    n_bands, band_rows = banding(percent)
+    near = _unlike(n_bands * band_rows // 16) <= most_unlike(percent)
     enough = F.least("x.common", "y.common") * (100 + percent) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
     other = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
@@ -219,7 +234,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     with scratch_tables(docs.sparkSession) as save:
         schema = "doc_id long, text_key long, node long, n_shingles long, bands array<long>, bits array<long>"
-        sketches = save(texts.mapInArrow(_sketched(size), schema))
+        sketches = save(texts.mapInArrow(_sketched(size, banding(percent)), schema))
         nodes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("node")
         same = (F.first(name).alias(name) for name in ("n_shingles", "bands", "bits"))
         nodes = save(nodes.agg(F.min("doc_id").alias("doc"), *same))

@@ -24,8 +24,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    return near_dedup.without_near_copies(docs)
+    """One document of every group whose five-word shingles are 80 % alike."""
+    return near_dedup.without_near_copies(docs, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

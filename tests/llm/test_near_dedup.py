@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from claimwise.llm.components import connected_components
-from claimwise.llm.near_dedup import near_duplicates, sketch
+from claimwise.llm.near_dedup import banding, near_duplicates, sketch
 from claimwise.session import checkpointed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,10 +48,17 @@ def rows():
     return [(i * 3 + 1, text) for i, text in enumerate(out)]
 
 
-def test_equals_brute_force(spark, rows):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_equals_brute_force(spark, rows, percent):
     docs = spark.createDataFrame([(*r, 7, "x") for r in rows], "doc_id long, text string, node int, component string")
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
-    assert got == by_hand(rows, 85)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, percent).collect()}
+    assert got == by_hand(rows, percent)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_bands_find_nearly_all_pairs(percent):
+    bands, size = banding(percent)
+    assert (1 - (percent / 100) ** size) ** bands < 5e-5
 
 
 def test_missing_and_repeated_ids(spark):

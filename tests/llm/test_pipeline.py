@@ -20,6 +20,15 @@ def test_stages_on_a_sample(spark, data_root):
     assert docs.select("doc_id").distinct().count() == before.where("text rlike '[^ \\t-\\r]'").select("doc_id").distinct().count()
 
 
+def test_near_copies_at_80_percent_go(spark, small_dir):
+    """Made-up texts of 104 words: the second shares 90 of 110 shingles with the first (82 %), the third 85 of 115 (74 %)."""
+    words = [f"w{i}" for i in range(104)]
+    texts = [words, words[:94] + [f"x{i}" for i in range(10)], [f"y{i}" for i in range(15)] + words[15:]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    stage = dict(corpus_pipeline.STAGES)["near_dedup"]
+    assert sorted(r.doc_id for r in stage(spark, docs, small_dir).collect()) == [0, 2]
+
+
 def test_stages_on_odd_rows(spark, small_dir):
     """Made-up rows with missing values in every column, and an empty table."""
     schema = "doc_id long, text string, lang string, source string, n_chars long"
