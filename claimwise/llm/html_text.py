@@ -1,10 +1,11 @@
 """Main text of web pages by tag-path ratios.
 
-All text of a page is added up by the path of tags from the root to it. Body text
-sits in few paths with long, punctuated pieces; menus, notices and adverts sit in
+All text of a page is added up by the path of block elements from the root to it;
+links, bold words and the like belong to the block around them, but a block that is
+nothing but links has a path of its own. Body text sits in few paths with long, punctuated pieces; menus, notices and adverts sit in
 paths with short ones. Length and punctuation per piece are smoothed over
 neighbouring paths and fused into one score, and the paths whose score reaches a
-part of the page's best hold the content. What a page itself marks as something
+part of the page's best hold the content, with the headings above it. What a page itself marks as something
 else (navigation, forms, comments and the like) doesn't compete.
 """
 
@@ -53,6 +54,7 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+HEADING = re.compile(r"/h[1-6](?:/a)?$")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
 LEAST_SCORE = 0.6
@@ -70,13 +72,13 @@ def _close(stack: list[tuple[str, bool]], names: set[str] | frozenset[str]) -> N
             return
 
 
-def pieces(html: str) -> Iterator[tuple[str, str, bool]]:
-    """Text of the page in order: tag path ('' if the page marks it as no main text), text, and whether a block begins."""
+def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """Text of the page in order: path of blocks ('' if the page marks it as no main text), text, if a block begins, if it is a link."""
     stack: list[tuple[str, bool]] = []
     at, begins = 0, True
     for tag in TOKEN.finditer(html):
         if tag.start() > at:
-            yield _path(stack), html[at : tag.start()], begins
+            yield _path(stack), html[at : tag.start()], begins, _linked(stack)
             begins = False
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -98,15 +100,37 @@ def pieces(html: str) -> Iterator[tuple[str, str, bool]]:
             apart = apart and name not in ("html", "body", "article", "main")
             stack.append((name, apart or bool(stack and stack[-1][1])))
     if at < len(html):
-        yield _path(stack), html[at:], begins
+        yield _path(stack), html[at:], begins, _linked(stack)
 
 
 def _path(stack: list[tuple[str, bool]]) -> str:
-    return "" if stack and stack[-1][1] else "/" + "/".join(name for name, _ in stack)
+    return "" if stack and stack[-1][1] else "/" + "/".join(name for name, _ in stack if name not in INLINE)
+
+
+def _linked(stack: list[tuple[str, bool]]) -> bool:
+    return any(name == "a" for name, _ in stack)
+
+
+def blocks(html: str) -> list[tuple[str, str]]:
+    """Path and text of each block with main text or what may be some; a block without words outside its links is under '/a'."""
+    found: list[tuple[str, list[str], bool]] = []
+    for path, text, begins, linked in pieces(html):
+        text = unescape(text) if path else " "
+        if begins or not found:
+            found.append(("", [], True))
+        block, parts, only_links = found[-1]
+        parts.append(text)
+        found[-1] = (block or path, parts, only_links and (linked or not any(map(str.isalnum, text))))
+    joined = ((path, "".join(parts), only_links) for path, parts, only_links in found)
+    return [(path + "/a" * only_links, text) for path, text, only_links in joined if path and not text.isspace()]
+
+
+def _in_article(path: str) -> bool:
+    return "/article" in path or "/main" in path
 
 
 def content_paths(found: list[tuple[str, str]]) -> set[str]:
-    """The tag paths that hold the main text, of (path, text) pieces."""
+    """The tag paths that hold the main text, of (path, text) blocks."""
     totals: dict[str, list[int]] = {}
     for path, text in found:
         total = totals.setdefault(path, [0, 0, 0])
@@ -115,12 +139,12 @@ def content_paths(found: list[tuple[str, str]]) -> set[str]:
         total[2] += len(PUNCTUATION.findall(text))
     ratios = [(log1p(length / n), log1p(marks / n)) for n, length, marks in totals.values()]
     scores = {}
-    marked = any("/article" in path or "/main" in path for path in totals)
+    marked = any(map(_in_article, totals))
     for i, path in enumerate(totals):
         near = ratios[max(i - 1, 0) : i + 2]
         length = (ratios[i][0] + sum(x[0] for x in near) / len(near)) / 2
         marks = (ratios[i][1] + sum(x[1] for x in near) / len(near)) / 2
-        inside = not marked or "/article" in path or "/main" in path
+        inside = not marked or _in_article(path)
         scores[path] = length * (1 + marks) * (1 if inside else OUTSIDE_ARTICLE)
     least = (LEAST_IN_ARTICLE if marked else LEAST_SCORE) * max(scores.values(), default=0)
     return {path for path, score in scores.items() if score >= least}
@@ -128,15 +152,22 @@ def content_paths(found: list[tuple[str, str]]) -> set[str]:
 
 def main_text(html: str) -> str:
     """The article of a page as one line of text; empty if there is none."""
-    found = [(path, unescape(text), begins) for path, text, begins in pieces(html)]
-    content = content_paths([(path, text) for path, text, _ in found if path and not text.isspace()])
+    found = blocks(html)
+    content = content_paths(found)
+    marked = any(map(_in_article, (path for path, _ in found)))
     parts = []
-    for path, text, begins in found:
-        if begins or path not in content:
-            parts.append(" ")
-        if path in content:
+    follows = under_heading = False
+    for path, text in reversed(found):
+        if HEADING.search(path):
+            under_heading = True
+            keep = path in content or (follows and (_in_article(path) or not marked))
+        else:
+            keep = path in content
+            follows = keep or (follows and not under_heading)
+            under_heading = False
+        if keep:
             parts.append(text)
-    return " ".join("".join(parts).split())
+    return " ".join(" ".join(reversed(parts)).split())
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

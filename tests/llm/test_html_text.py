@@ -23,6 +23,16 @@ def test_page_without_article_element():
     assert "Go" not in main_text(f"<body><ul>{links}</ul><div>{body}</div></body>")
 
 
+def test_links_and_headings_in_text_without_article_element():
+    """A made-up page: the links and bold words of its sentences and its headings stay, the menu and the list of other pages go."""
+    text = "Rivers carry sand, gravel and silt over long ways; where they slow down, <a href='/d'>a delta</a> forms, <b>grain</b> by grain."
+    menu = "".join(f"<li><a href='/{i}'>Go {i}</a></li>" for i in range(9))
+    body = f"<h1>Rivers</h1><p>{text}</p><p>{text}</p><h2>The <i>delta</i></h2><p>{text}</p>"
+    page = f"<body><h3>Menu</h3><ul>{menu}</ul><div>{body}</div><h3>Most read</h3><ul>{menu}</ul></body>"
+    plain = "Rivers carry sand, gravel and silt over long ways; where they slow down, a delta forms, grain by grain."
+    assert main_text(page) == f"Rivers {plain} {plain} The delta {plain}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>open <b>tags"), (5, "u", "<script>x"), (None, "u", "a < b")]
     got = extract(spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, text int")).collect()
