@@ -33,13 +33,17 @@ APART = frozenset(
     "head nav footer aside form button select option textarea script style noscript template iframe svg canvas object"
     " dialog menu audio video".split()
 )
-#: Words in class, id or role that mark a part as something other than main text.
+#: Words in class, id or role that mark a part as something other than main text; "has-sidebar" and the like do not.
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu"
     r"|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar"
     r"|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that also stay marked around an article, as it is not the page's own.
+OTHER_TEXTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|related|replies|respond|sponsor\w*)(?=$|[\s_-])", re.IGNORECASE
+)
 #: An opening tag in the first group's place ends these open elements.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_PARAGRAPH = frozenset(
@@ -53,16 +57,19 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HEADING = re.compile(r"/h[1-6](?:/a)?$")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
+#: Marks of an open element: none, one that an article inside it lifts, and one that stays.
+PLAIN, LAYOUT, OTHER = range(3)
+
 LEAST_SCORE = 0.6
 LEAST_IN_ARTICLE = 0.08  # where the page marks its article, only stray pieces inside it are left out
 OUTSIDE_ARTICLE = 0.05
 
 
-def _close(stack: list[tuple[str, bool]], names: set[str] | frozenset[str]) -> None:
+def _close(stack: list[tuple[str, int]], names: set[str] | frozenset[str]) -> None:
     """End the innermost open element of ``names`` and what is open inside it, but not across a scope."""
     for i in range(len(stack) - 1, -1, -1):
         if stack[i][0] in names:
@@ -74,8 +81,8 @@ def _close(stack: list[tuple[str, bool]], names: set[str] | frozenset[str]) -> N
 
 def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Text of the page in order: path of blocks ('' if the page marks it as no main text), text, if a block begins, if it is a link."""
-    stack: list[tuple[str, bool]] = []
-    at, begins = 0, True
+    stack: list[tuple[str, int]] = []
+    at, begins, opened = 0, True, set()
     for tag in TOKEN.finditer(html):
         if tag.start() > at:
             yield _path(stack), html[at : tag.start()], begins, _linked(stack)
@@ -94,20 +101,35 @@ def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                 _close(stack, {"p"})
             if name in ENDED_BY:
                 _close(stack, ENDED_BY[name])
-            names = " ".join(next(filter(None, x), "") for x in NAMES.findall(tag[4])) if tag[4] else ""
-            inside = any(open_name in ("article", "main") for open_name, _ in stack)
-            apart = name in APART or (name == "header" and not inside) or bool(APART_NAMES.search(names))
-            apart = apart and name not in ("html", "body", "article", "main")
-            stack.append((name, apart or bool(stack and stack[-1][1])))
+            names = [(x[0].lower(), next(filter(None, x[1:]), "")) for x in NAMES.findall(tag[4])] if tag[4] else []
+            mark = _mark(name, names, any(open_name in ("article", "main") for open_name, _ in stack))
+            if name in ("article", "main"):
+                if name not in opened and mark == PLAIN and all(x != OTHER for _, x in stack):
+                    opened.add(name)
+                    stack = [(open_name, PLAIN) for open_name, _ in stack]
+                mark = PLAIN
+            stack.append((name, mark))
     if at < len(html):
         yield _path(stack), html[at:], begins, _linked(stack)
 
 
-def _path(stack: list[tuple[str, bool]]) -> str:
-    return "" if stack and stack[-1][1] else "/" + "/".join(name for name, _ in stack if name not in INLINE)
+def _mark(name: str, names: list[tuple[str, str]], inside: bool) -> int:
+    """Whether an element is marked as no main text, by its tag or role for good, or by its class or id."""
+    if name in ("html", "body"):
+        return PLAIN
+    if name in APART or (name == "header" and not inside):
+        return OTHER
+    found = [(kind, value) for kind, value in names if APART_NAMES.search(value)]
+    if not found:
+        return PLAIN
+    return OTHER if any(kind == "role" or OTHER_TEXTS.search(value) for kind, value in found) else LAYOUT
+
+
+def _path(stack: list[tuple[str, int]]) -> str:
+    return "" if any(mark for _, mark in stack) else "/" + "/".join(name for name, _ in stack if name not in INLINE)
 
 
-def _linked(stack: list[tuple[str, bool]]) -> bool:
+def _linked(stack: list[tuple[str, int]]) -> bool:
     return any(name == "a" for name, _ in stack)
 
 

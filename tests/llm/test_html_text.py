@@ -1,3 +1,5 @@
+import pytest
+
 from claimwise.llm.html_text import extract, main_text
 
 #: A made-up page with every part that is not main text.
@@ -33,6 +35,22 @@ def test_links_and_headings_in_text_without_article_element():
     assert main_text(page) == f"Rivers {plain} {plain} The delta {plain}"
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "content-sidebar-wrap", "with-comments"])
+def test_article_in_a_layout_wrapper(name):
+    """Made-up pages: the wrapper's class names a part that stands beside the article."""
+    text = "Rivers carry sand, gravel and silt over long ways."
+    beside = '<div class="sidebar"><article>Another text, which is a teaser.</article></div>'
+    comments = '<div id="comments"><article>Nice article, thanks a lot for it!</article></div>'
+    assert main_text(f'<div class="{name}"><article><p>{text}</p></article>{beside}{comments}</div>') == text
+    assert main_text(f'<main><div class="{name}"><article><p>{text}</p></article>{beside}</div></main>{comments}') == text
+
+
+def test_comments_are_not_the_article():
+    """A made-up page whose only article elements are its comments."""
+    text = "Rivers carry sand, gravel and silt over long ways."
+    assert main_text(f'<div><p>{text}</p></div><div id="comments"><article>Nice article, thanks!</article></div>') == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>open <b>tags"), (5, "u", "<script>x"), (None, "u", "a < b")]
     got = extract(spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, text int")).collect()
