@@ -29,7 +29,7 @@ from claimwise.llm import words
 from claimwise.llm.components import connected_components
 from claimwise.session import checkpointed, read_table, scratch_tables
 
-MARGIN = 3.7  # standard deviations by which a sketch may understate the similarity of a pair
+MARGIN = 5  # standard deviations by which a sketch may understate the similarity of a pair
 EMPTY = np.uint64(2**64 - 1)
 
 

@@ -1,11 +1,12 @@
 import random
 import re
+from math import comb
 
 import numpy as np
 import pytest
 
 from claimwise.llm.components import connected_components
-from claimwise.llm.near_dedup import banding, near_duplicates, sketch
+from claimwise.llm.near_dedup import banding, most_unlike, near_duplicates, sketch
 from claimwise.session import checkpointed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,6 +62,15 @@ def test_bands_find_nearly_all_pairs(percent):
     assert (1 - (percent / 100) ** size) ** bands < 5e-5
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_short_sketches_reject_hardly_any_pair(percent):
+    """A pair at exactly ``percent`` fails the short test less often than one in 100,000 times."""
+    bands, size = banding(percent)
+    n, unlike = bands * size, (1 - percent / 100) * 15 / 16
+    lost = sum(comb(n, k) * unlike**k * (1 - unlike) ** (n - k) for k in range(most_unlike(percent) + 1, n + 1))
+    assert lost < 1e-5
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(None, text), (5, text), (5, text + " more"), (9, text), (5, "something else entirely")]
