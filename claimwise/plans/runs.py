@@ -224,6 +224,12 @@ def fhir_incremental_load(spark: SparkSession, data_dir: str, root: str | None =
     return fhir_ingest.incremental_bronze(spark, files, out, cutoffs)
 
 
+def incremental_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the files of each landing month in a run of its own and return one audit row per run."""
+    out = _root(spark, "incremental_audit", root, data_dir)
+    return fhir_ingest.monthly_bronze(spark, landed_files(spark, data_dir), out)
+
+
 def fhir_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming Bronze ingestion of the landed-file table with checkpointed progress."""
     out = _root(spark, "fhir_stream_ingest", root, data_dir)

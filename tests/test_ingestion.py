@@ -10,7 +10,7 @@ from claimwise.plans import claims_inputs, claims_tables, runs
 from claimwise.session import read_table
 from claimwise.sources import fhir
 from claimwise.streaming.bronze_state import BronzeState
-from claimwise.streaming.fhir_ingest import incremental_run
+from claimwise.streaming.fhir_ingest import incremental_run, monthly_bronze
 
 
 def rows(df):
@@ -62,6 +62,79 @@ def test_stopped_run_is_repeated_without_loss(spark, scratch_dir, monkeypatch):
     assert rows(audit) == [(1, 2, 2, 0, 2), (2, 3, 2, 1, 3), (3, 0, 0, 0, 0)]
 
 
+FILES_SCHEMA = "file_path string, landed string, source_system string, content string"
+
+
+def landed_files(spark, rows):
+    return spark.createDataFrame(rows, FILES_SCHEMA).selectExpr(
+        "file_path", "CAST(landed AS timestamp) AS landed_at", "source_system", "content"
+    )
+
+
+def patient(name, landed, text=None):
+    """A made-up Patient file named after the patient and the time it landed."""
+    return (f"{name} {landed}", landed, "clinic", text or f'{{"resourceType": "Patient", "id": "{name}"}}')
+
+
+def test_monthly_runs_leave_one_audit_row_each(spark, scratch_dir, monkeypatch):
+    tagged = '{"resourceType": "Coverage", "id": "k", "meta": {"tag": [{"system": "%s", "code": "official_cms_synthetic"}]}}'
+    files = landed_files(spark, [
+        patient("a", "2024-01-31 23:59:59"),
+        patient("b", "2024-01-02 00:00:00"),
+        patient("b", "2024-01-03 00:00:00"),
+        patient("a", "2024-03-01 00:00:00"),
+        patient("k", "2024-03-05 00:00:00", tagged % "https://example.org/healthcare-claims/provenance-classification"),
+        patient("broken", "2024-03-06 00:00:00", "{"),
+        patient("untyped", "2024-03-07 00:00:00", '{"id": "u"}'),
+    ])
+    with monkeypatch.context() as stopped:
+        # The second run stops after its rows are written, before it is recorded.
+        calls, record = [], spark.createDataFrame
+
+        def stop(data, schema=None, **options):
+            calls.extend(data)
+            if len(calls) == 2:
+                raise KeyboardInterrupt
+            return record(data, schema, **options)
+
+        stopped.setattr(spark, "createDataFrame", stop)
+        with pytest.raises(KeyboardInterrupt):
+            monthly_bronze(spark, files, scratch_dir)
+    for _ in range(2):
+        january, march = (r.asDict() for r in monthly_bronze(spark, files, scratch_dir).orderBy("run_month").collect())
+        assert (str(january["run_month"]), str(march["run_month"])) == ("2024-01-01", "2024-03-01")
+        names = ["files", "resources_discovered", "resources_inserted", "resources_skipped", "valid_resources", "missing_id"]
+        names += ["missing_resource_type", "patient_resources", "coverage_resources", "duplicate_keys", "official_cms_resources"]
+        assert [january[n] for n in names] == [3, 3, 2, 1, 3, 0, 0, 3, 0, 1, 0]
+        assert [march[n] for n in names] == [4, 4, 3, 1, 2, 1, 2, 1, 1, 0, 1]
+        assert str(march["first_ingested_at"]) == "2024-03-01 00:00:00"
+
+
+def test_bronze_holds_the_earliest_copy_through_late_files_and_merges(spark, scratch_dir, monkeypatch):
+    state = BronzeState(spark, scratch_dir)
+    days = [["a 5", "b 5"], ["c 6", "a 6"], ["b 3"], ["b 4", "d 7"]]
+    landed = [[patient(*(part if part.isalpha() else f"2024-01-0{part}" for part in name.split())) for name in day] for day in days]
+
+    def bronze():
+        return sorted(r.file_path[:1] + r.file_path[-1] for r in state.table().collect())
+
+    for number, batch in enumerate(landed[:3]):
+        state.append(fhir.bronze_rows(landed_files(spark, batch)), number)
+    assert bronze() == ["a5", "b3", "c6"]
+    assert [(r.inserted, r.replaced) for r in state.batches().orderBy("batch_id").collect()] == [(2, 0), (1, 0), (1, 1)]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(spark, "createDataFrame", lambda data, schema: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            state.merge_batches()
+    assert bronze() == ["a5", "b3", "c6"]
+    state.merge_batches()
+    assert bronze() == ["a5", "b3", "c6"] and len(state._attempts()[0]) == 0
+    state.append(fhir.bronze_rows(landed_files(spark, landed[3])), 3)
+    assert bronze() == ["a5", "b3", "c6", "d7"]
+    stored = spark.read.parquet(*(os.path.join(scratch_dir, "rows", a) for part in state._attempts() for a in part))
+    assert stored.count() == 4
+
+
 def test_split_bundles_give_the_same_rows(spark, small_dir, monkeypatch):
     files = read_table(spark, small_dir, "fhir_files")
     whole = rows(fhir.bronze_rows(files)), rows(fhir.fhir_strict_violations(files))
