@@ -44,10 +44,15 @@ def plain_decimal(c: Column | str, dtype: str = "decimal(38,10)") -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast(dtype))
 
 
+def needs_repair(c: Column | str) -> Column:
+    """Whether claim money is NULL, negative or not a plain decimal."""
+    v = plain_decimal(c).try_cast(MONEY)
+    return v.isNull() | (v < 0)
+
+
 def repaired_amount(c: Column | str) -> Column:
     """Claim money: plain decimal text rounded to cents; unparseable, NULL or negative gives 0."""
-    v = plain_decimal(c).try_cast(MONEY)
-    return F.when(v.isNull() | (v < 0), F.lit(0).cast(MONEY)).otherwise(v)
+    return F.when(needs_repair(c), F.lit(0).cast(MONEY)).otherwise(plain_decimal(c).try_cast(MONEY))
 
 
 def repaired_count(c: Column | str) -> Column:

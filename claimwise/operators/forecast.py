@@ -7,10 +7,10 @@ built-in ``aggregate`` higher-order function, inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.functions.parse import with_scalar
+from claimwise.functions.parse import safe_div, with_scalar
 
 FORECAST_METRICS = ["total_paid", "total_claims", "pmpm"]
 FORECAST_METHOD = "3-month rolling average + exponential smoothing"
@@ -56,32 +56,89 @@ def exp_smoothing(monthly: DataFrame, alpha: float = 0.35, metrics: list[str] |
     )
 
 
+def recent_mean(values: Column, end: Column, recent: int) -> Column:
+    """Mean of the last ``recent`` values up to the 1-based place ``end``, or of all if there are fewer."""
+    size = F.least(end, F.lit(recent))
+    return F.aggregate(F.slice(values, end - size + 1, size), F.lit(0.0), lambda a, x: a + x) / size
+
+
+def recent_slope(values: Column, end: Column, window: int) -> Column:
+    """Mean change from value to value over the last ``window`` values up to the 1-based place ``end``."""
+    size = F.least(end, F.lit(window))
+    return (F.element_at(values, end) - F.element_at(values, end - size + 1)) / F.greatest(size - 1, F.lit(1))
+
+
+def forecast_value(level: Column, mean: Column, slope: Column, step: Column) -> Column:
+    """max(0, 0.55·smoothed + 0.45·recent mean + slope·step)."""
+    return F.greatest(F.lit(0.0), F.lit(0.55) * level + F.lit(0.45) * mean + slope * step)
+
+
 def forecast_monthly(
     monthly: DataFrame, horizon: int = 3, alpha: float = 0.35, recent: int = 3, slope_window: int = 6
 ) -> DataFrame:
-    """max(0, 0.55·smoothed + 0.45·recent mean + slope·step) for steps 1..horizon after the last month."""
+    """Forecast of each metric (see ``forecast_value``) for steps 1..horizon after the last month."""
     series = metric_series(monthly, FORECAST_METRICS).where(F.size("values") > 0)
-    n = F.size("values")
-    last_r = F.slice("values", -F.least(n, F.lit(recent)), F.least(n, F.lit(recent)))
-    last_k = F.slice("values", -F.least(n, F.lit(slope_window)), F.least(n, F.lit(slope_window)))
-    k = F.size(last_k)
-    mean_r = F.aggregate(last_r, F.lit(0.0), lambda a, x: a + x) / F.size(last_r)
-    slope = (F.element_at(last_k, -1) - F.element_at(last_k, 1)) / F.greatest(k - 1, F.lit(1))
+    values, n = F.col("values"), F.size("values")
     parts = series.select(
         "metric",
         "latest_month",
-        smoothed(F.col("values"), alpha).alias("_s"),
-        mean_r.alias("_r"),
-        slope.alias("_slope"),
+        smoothed(values, alpha).alias("_s"),
+        recent_mean(values, n, recent).alias("_r"),
+        recent_slope(values, n, slope_window).alias("_slope"),
         n.cast("bigint").alias("lookback_months"),
     )
     steps = parts.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
     return steps.select(
         F.add_months(F.trunc("latest_month", "month"), F.col("_step")).alias("forecast_month"),
         "metric",
-        F.greatest(
-            F.lit(0.0), F.lit(0.55) * F.col("_s") + F.lit(0.45) * F.col("_r") + F.col("_slope") * F.col("_step")
-        ).alias("forecast_value"),
+        forecast_value(F.col("_s"), F.col("_r"), F.col("_slope"), F.col("_step")).alias("forecast_value"),
         F.lit(FORECAST_METHOD).alias("method"),
         "lookback_months",
     )
+
+
+def forecast_backtest(
+    monthly: DataFrame, horizon: int = 3, alpha: float = 0.35, recent: int = 3, slope_window: int = 6
+) -> DataFrame:
+    """The forecast of ``forecast_monthly`` as it was in every past month, against what came and a naive forecast.
+
+    One row per metric, origin month and later month with a value. The naive
+    forecast repeats the origin's value. Errors are fractions of the actual value,
+    NULL if that is 0. One fold over each series keeps the smoothed level of every
+    month, so the work grows with the number of months, and later months can't
+    influence an earlier forecast.
+    """
+    long = monthly.select(
+        "service_month", F.explode(F.create_map(*(x for m in FORECAST_METRICS for x in (F.lit(m), F.col(m).cast("double"))))).alias("metric", "value")
+    )
+    points = F.array_sort(F.collect_list(F.struct("service_month", "value")))
+    series = long.where("value IS NOT NULL").groupBy("metric").agg(points.alias("points"))
+    values = F.transform("points", lambda p: p["value"])
+
+    def keep_level(levels: Column, value: Column) -> Column:
+        last = F.try_element_at(levels, F.lit(-1))
+        return F.concat(levels, F.array(F.coalesce(F.lit(alpha) * value + F.lit(1.0 - alpha) * last, value)))
+
+    levels = F.aggregate(values, F.array().cast("array<double>"), keep_level)
+    series = series.select("metric", F.map_from_entries("points").alias("actual"), values.alias("values"), levels.alias("levels"), "points")
+    origins = series.select("*", F.posexplode("points").alias("at", "origin"), (F.col("at") + 1).alias("place"))
+    steps = origins.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    values, place = F.col("values"), F.col("place")
+    forecast = forecast_value(
+        F.element_at("levels", place), recent_mean(values, place, recent), recent_slope(values, place, slope_window), F.col("months_ahead")
+    )
+    steps = steps.select(
+        "metric",
+        F.col("origin.service_month").alias("origin_month"),
+        F.add_months(F.trunc("origin.service_month", "month"), F.col("months_ahead")).alias("forecast_month"),
+        "months_ahead",
+        forecast.alias("forecast_value"),
+        F.col("origin.value").alias("naive_value"),
+        "actual",
+    )
+    compared = steps.withColumn("actual_value", F.try_element_at("actual", F.col("forecast_month"))).drop("actual")
+    return compared.where("actual_value IS NOT NULL").select(
+        "*",
+        safe_div(F.abs(F.col("forecast_value") - F.col("actual_value")), F.col("actual_value")).alias("forecast_error_pct"),
+        safe_div(F.abs(F.col("naive_value") - F.col("actual_value")), F.col("actual_value")).alias("naive_error_pct"),
+    )

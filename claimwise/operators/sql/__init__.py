@@ -17,7 +17,7 @@ def load(name: str) -> str:
 
 def over_clean_claims(name: str) -> str:
     """Query ``name`` with the clean claims as a leading CTE named ``clean_claims``."""
-    return f"WITH clean_claims AS ({load('clean_claims')})\n{load(name)}"
+    return f"WITH clean_claims AS ({load('clean_claims')})\nSELECT * FROM ({load(name)})"
 
 
 def over_priced_claims(name: str) -> str:

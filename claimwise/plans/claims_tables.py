@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.operators import anomalies, approx, forecast, kpis, providers, scenarios
+from claimwise.operators import anomalies, approx, case_mix, completion, forecast, kpis, providers, scenarios
 from claimwise.plans.claims_inputs import (
     benchmark_table,
     cleaned_claims,
@@ -271,6 +271,30 @@ def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
 def payment_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.payment_lag_summary(cleaned_claims(spark, data_dir))
+
+
+# --- claims over time and case mix -----------------------------------------------------------
+# Each of these reads the claims once; the small totals that it compares are saved.
+
+def claims_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return completion.claims_completion(checkpointed(completion.payments_by_lag(cleaned_claims(spark, data_dir))))
+
+
+def provider_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_mix.provider_case_mix(checkpointed(case_mix.provider_peer_costs(cleaned_claims(spark, data_dir))))
+
+
+def pmpm_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    costs = case_mix.monthly_category_costs(cleaned_claims(spark, data_dir), ["service_category"])
+    return case_mix.pmpm_change_drivers(checkpointed(costs))
+
+
+def payer_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    costs = case_mix.monthly_category_costs(cleaned_claims(spark, data_dir), ["payer", "service_category"])
+    return case_mix.payer_mix_trend(checkpointed(costs))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(kpis.monthly_trends(cleaned_claims(spark, data_dir)))

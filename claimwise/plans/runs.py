@@ -22,6 +22,7 @@ from claimwise.operators import (
     fhir_quality,
     fhir_silver,
     kpis,
+    load_audit,
     providers,
     scenarios,
 )
@@ -62,6 +63,15 @@ def claims_clean_load(spark: SparkSession, data_dir: str, root: str | None = Non
     return table_sink(claims_inputs.priced_claims(spark, data_dir), os.path.join(out, "claims_clean"))
 
 
+def claims_load_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Audit every extract file, and write the lines that aren't kept to the ``quarantine`` table."""
+    out = _root(spark, "claims_load_audit", root, data_dir)
+    raw = claims_inputs.raw_claims(spark, data_dir)
+    outcomes = checkpointed(load_audit.line_outcomes(raw))
+    table_sink(load_audit.quarantined_lines(raw, outcomes), os.path.join(out, "quarantine"))
+    return table_sink(load_audit.claims_load_audit(outcomes), os.path.join(out, "load_audit"))
+
+
 def flat_claims_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean and price the claims, compute every KPI, provider, anomaly, forecast and scenario table, write all.
 
