@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.operators import fhir_bronze, fhir_gold, fhir_quality, fhir_silver
+from claimwise.operators import enrolment, fhir_bronze, fhir_claims, fhir_gold, fhir_quality, fhir_silver
 from claimwise.session import LazyTables, checkpointed, output_root, table_path
 from claimwise.sources import fhir as fhir_source
 from claimwise.sources.sinks import csv_sink, metrics_json_sink
@@ -236,3 +236,18 @@ def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhir_quality.population_statistics(gold_tables(spark, data_dir))
+
+
+# --- enrolment and flat claims ------------------------------------------------------------------
+
+def eligibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrolment.eligibility_audit(silver_tables(spark, data_dir))
+
+
+def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrolment.coverage_spans(fhir_silver.silver_coverage(bronze(spark, data_dir)))
+
+
+def fhir_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FHIR claims as flat claims; pass them to ``ClaimResults`` to run the flat claims jobs on them."""
+    return fhir_claims.fhir_claims_table(silver_tables(spark, data_dir))
