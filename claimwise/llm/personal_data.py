@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -302,9 +302,13 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _one_if(kind: str) -> Callable[[Column], Column]:
+    return lambda span: F.when(span["kind"] == kind, 1)
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many items of each kind patterns find, a digest of their places, and all spans."""
     found = personal_data(read_table(spark, data_dir, "documents"))
-    certain = F.filter("spans", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["by_pattern"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(_joined(certain), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+    found = found.withColumn("certain", F.filter("spans", lambda s: s["by_pattern"]))
+    counts = [F.size(F.array_compact(F.transform("certain", _one_if(kind)))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined(F.col("certain")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

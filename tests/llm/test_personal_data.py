@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -10,6 +11,7 @@ import pytest
 
 from claimwise.llm import personal_data
 from claimwise.llm.personal_data import KINDS, added_spans, pattern_spans
+from claimwise.session import read_table
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -94,6 +96,19 @@ def test_every_row_has_its_spans_whatever_its_neighbours(spark, corpus):
     assert personal_data.personal_data(docs.limit(0)).collect() == []
 
 
+def test_document_digests(spark, small_dir):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, small_dir, "documents").collect()}
+    found = personal_data.document_personal_data(spark, small_dir).collect()
+    assert {r.doc_id for r in found} == set(texts) and len(found) == len(texts)
+    for r in found:
+        spans = plain_spans(texts[r.doc_id])
+        joined = [f"{KINDS[kind]}:{start}:{end}" for start, end, kind in spans]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[2] == kind for s in spans) for kind in range(4)]
+        assert r.base_sha256 == hashlib.sha256(",".join(joined).encode()).hexdigest()
+        assert set(joined) <= set(r.spans.split(",")) | {""}
+    assert sum(r.n_email + r.n_phone for r in found) > 0
+
+
 def test_long_texts_without_breaks_take_linear_time(spark, corpus):
     field = personal_data.fit(spark.createDataFrame([(1, corpus[0], "")], SCHEMA))
     for unit in ("a", "1", "a.", "1.", "+1", "1 ", "@", "a@", "(", "+"):
