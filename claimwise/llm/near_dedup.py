@@ -12,7 +12,9 @@ Equal sets are one node from the start. Documents that agree on a whole band of
 coordinates meet under its key and are compared with the earliest of them only,
 so a group of copies costs one comparison each. Where a key still holds more than
 one component afterwards, pairs across components whose sketches are close
-enough are compared too. All links are confirmed on the full sets.
+enough are compared too. For these documents a sketch of many more coordinates is
+made: without it, a text just below the limit would be compared with every member
+of a large group. All links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from claimwise.session import checkpointed, read_table, scratch_tables
 
 MARGIN = 5  # standard deviations by which a sketch may understate the similarity of a pair
 EMPTY = np.uint64(2**64 - 1)
+FINE_COORDINATES = 4096
+FINE_TEXTS = 256  # fine sketches made at a time
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -81,6 +85,27 @@ def sketch(keys: np.ndarray, text: np.ndarray, texts: int, size: int) -> np.ndar
     return values.reshape(texts, size)
 
 
+def _short_form(values: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, 16 coordinates to a number."""
+    short = (words.mix(values) & np.uint64(15)).reshape(len(values), -1, 16)
+    return (short << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+
+
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], pa.array(matrix.ravel().view(np.int64)))
+
+
+def _fine_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short form of a sketch of ``FINE_COORDINATES`` for each set."""
+    for batch in batches:
+        for start in range(0, len(batch), FINE_TEXTS):
+            part = batch.slice(start, FINE_TEXTS)
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in part.column("shingles")]
+            text = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            values = sketch(np.concatenate(sets), text, len(sets), FINE_COORDINATES)
+            yield pa.RecordBatch.from_arrays([part.column("node"), _rows(_short_form(values))], names=["node", "fine"])
+
+
 def _sketched(size: int, bands_of: tuple[int, int]):
     """Arrow function: set size, set digest, band keys and a short form of the sketch for each text."""
     n_bands, band_rows = bands_of
@@ -96,14 +121,7 @@ def _sketched(size: int, bands_of: tuple[int, int]):
                 sets = [np.unique(keys[ends[i] : ends[i + 1]]) for i in range(texts)]
                 values = sketch(keys, text, texts, coordinates)
                 bands = words.mix((values * weights).reshape(texts, n_bands, band_rows).sum(axis=2))
-                short = (words.mix(values) & np.uint64(15)).reshape(texts, coordinates // 16, 16)
-                short = (short << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
-                lists = [
-                    pa.ListArray.from_arrays(
-                        np.arange(texts + 1, dtype=np.int32) * x.shape[1], pa.array(x.ravel().view(np.int64))
-                    )
-                    for x in (bands, short)
-                ]
+                lists = [_rows(x) for x in (bands, _short_form(values))]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(row, texts),
@@ -169,22 +187,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), "a long, b long")
 
 
-def _unlike(short_sketches: int) -> Column:
-    """Number of coordinates at which the short sketches of x and y differ."""
+def _differing(x: Column, y: Column) -> Column:
+    """Number of coordinates at which two numbers of short sketches differ."""
+    bits = x.bitwiseXOR(y)
+    folded = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+    folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2))
+    return F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
 
-    def differing(i: int) -> Column:
-        bits = F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])
-        folded = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2))
-        return F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
 
-    return reduce(lambda x, y: x + y, map(differing, range(short_sketches)))
+def _unlike(short_sketches: int) -> Column:
+    """Number of coordinates at which the short sketches of x and y differ."""
+    return reduce(lambda x, y: x + y, (_differing(F.col("x.bits")[i], F.col("y.bits")[i]) for i in range(short_sketches)))
 
 
-def most_unlike(percent: int) -> int:
+def most_unlike(percent: int, coordinates: int | None = None) -> int:
     """Coordinates at which the short sketches of a pair of ``percent`` similarity may differ."""
     n_bands, band_rows = banding(percent)
-    coordinates, likeness = n_bands * band_rows, percent / 100
+    coordinates, likeness = coordinates or n_bands * band_rows, percent / 100
     agree = likeness + (1 - likeness) / 16
     least = coordinates * agree - MARGIN * (coordinates * agree * (1 - agree)) ** 0.5
     return int(coordinates - least)
@@ -211,13 +230,17 @@ def _across(
     placed = save(placed.join(mixed.select("key"), "key"))
     known = nodes.select("node", "bands", "bits", "n_shingles").join(_own_shingles(placed, sets), "node", "left")
     known = known.withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
-    rows = placed.join(known, "node")
+    candidates = sets.join(placed.select("node").distinct(), "node").select("node", "shingles").dropDuplicates(["node"])
+    fine = save(candidates.mapInArrow(_fine_sketches, "node long, fine array<long>"))
+    rows = placed.join(known, "node").join(fine, "node")
     n_bands, band_rows = banding(percent)
     near = _unlike(n_bands * band_rows // 16) <= most_unlike(percent)
     enough = F.least("x.common", "y.common") * (100 + percent) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    unlike = F.aggregate(F.zip_with("x.fine", "y.fine", _differing), F.lit(0), lambda total, part: total + part)
+    nearer = unlike <= most_unlike(percent, FINE_COORDINATES)
     once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
     other = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-    pairs = rows.alias("x").join(rows.alias("y"), other & enough & near & once)
+    pairs = rows.alias("x").join(rows.alias("y"), other & enough & near & once & nearer)
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 

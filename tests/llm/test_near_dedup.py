@@ -1,12 +1,13 @@
 import random
 import re
-from math import comb
+from math import exp, lgamma, log
 
 import numpy as np
 import pytest
 
+from claimwise.llm import near_dedup
 from claimwise.llm.components import connected_components
-from claimwise.llm.near_dedup import banding, most_unlike, near_duplicates, sketch
+from claimwise.llm.near_dedup import FINE_COORDINATES, banding, most_unlike, near_duplicates, sketch
 from claimwise.session import checkpointed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,13 +63,41 @@ def test_bands_find_nearly_all_pairs(percent):
     assert (1 - (percent / 100) ** size) ** bands < 5e-5
 
 
+@pytest.mark.parametrize("coordinates", [None, FINE_COORDINATES])
 @pytest.mark.parametrize("percent", [80, 85])
-def test_short_sketches_reject_hardly_any_pair(percent):
+def test_short_sketches_reject_hardly_any_pair(percent, coordinates):
     """A pair at exactly ``percent`` fails the short test less often than one in 100,000 times."""
     bands, size = banding(percent)
-    n, unlike = bands * size, (1 - percent / 100) * 15 / 16
-    lost = sum(comb(n, k) * unlike**k * (1 - unlike) ** (n - k) for k in range(most_unlike(percent) + 1, n + 1))
-    assert lost < 1e-5
+    n, unlike = coordinates or bands * size, (1 - percent / 100) * 15 / 16
+
+    def chance(k):
+        return exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(unlike) + (n - k) * log(1 - unlike))
+
+    assert sum(map(chance, range(most_unlike(percent, coordinates) + 1, n + 1))) < 1e-5
+
+
+def test_texts_just_below_the_limit_are_not_compared_with_a_whole_group(spark, monkeypatch):
+    """Made-up copies of one text: most have few edits; some have so many that they are about 70 % alike."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+
+    def copy(edits):
+        text = list(base)
+        for place in range(5, 400, 390 // edits)[:edits]:
+            text[place + rng.randrange(3)] = f"x{rng.randrange(10**9)}"
+        return " ".join(text)
+
+    rows = [(i, copy(3 if i % 5 else 9)) for i in range(200)]
+    compared, confirmed = [], near_dedup._confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()}
+    assert got == by_hand(rows, 85)
+    assert sum(compared) < 10 * len(rows)
 
 
 def test_missing_and_repeated_ids(spark):
