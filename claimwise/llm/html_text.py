@@ -5,14 +5,19 @@ links, bold words and the like belong to the block around them, but a block that
 nothing but links has a path of its own. Body text sits in few paths with long, punctuated pieces; menus, notices and adverts sit in
 paths with short ones. Length and punctuation per piece are smoothed over
 neighbouring paths and fused into one score, and the paths whose score reaches a
-part of the page's best hold the content, with the headings above it. What a page itself marks as something
-else (navigation, forms, comments and the like) doesn't compete.
+part of the page's best hold the content, with the headings above it. Where a page
+marks its article, that decides instead. What a page itself marks as something else
+(navigation, forms, comments and the like) doesn't compete.
+
+Time and memory grow with the length of a page, also if its tags are never closed.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from math import log1p
 
@@ -34,10 +39,14 @@ APART = frozenset(
     " dialog menu audio video".split()
 )
 #: Words in class, id or role that mark a part as something other than main text; "has-sidebar" and the like do not.
+#: The second group also occurs in names of main text ("related-work", "share-price"), so only names of page parts may follow.
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu"
-    r"|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar"
-    r"|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:"
+    r"(?:ads?|advert\w*|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|nav\w*|newsletter|pager"
+    r"|pagination|popup|sidebar|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
+    r"|(?:banner|menu|notice|promo\w*|related|replies|respond|search|share|sharing|social)"
+    r"(?:[_-](?:area|articles?|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|main|media|news|pages?"
+    r"|posts?|section|stories|title|top|wrap(?:per)?|\d+))*(?=$|\s))",
     re.IGNORECASE,
 )
 #: Those of them that also stay marked around an article, as it is not the page's own.
@@ -52,40 +61,92 @@ ENDS_PARAGRAPH = frozenset(
 )
 SCOPES = frozenset("article aside body div html main nav ol section table td th ul".split())
 
+# Attributes hold no '<' or '>' outside quotes, so a tag that is never closed ends its match at the next one.
+ATTRIBUTES = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|template|iframe)\b{ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*)({ATTRIBUTES})>|<[!?/][^<>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-HEADING = re.compile(r"/h[1-6](?:/a)?$")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
 #: Marks of an open element: none, one that an article inside it lifts, and one that stays.
 PLAIN, LAYOUT, OTHER = range(3)
 
 LEAST_SCORE = 0.6
-LEAST_IN_ARTICLE = 0.08  # where the page marks its article, only stray pieces inside it are left out
-OUTSIDE_ARTICLE = 0.05
 
 
-def _close(stack: list[tuple[str, int]], names: set[str] | frozenset[str]) -> None:
-    """End the innermost open element of ``names`` and what is open inside it, but not across a scope."""
-    for i in range(len(stack) - 1, -1, -1):
-        if stack[i][0] in names:
-            del stack[i:]
-            return
-        if stack[i][0] in SCOPES:
-            return
+@dataclass(frozen=True)
+class Path:
+    """A path of block elements: number, innermost element, whether it runs through an article."""
+
+    number: int
+    name: str
+    in_article: bool
+
+
+class OpenElements:
+    """The open elements of a page, innermost last, with what is asked about all of them at once."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int, Path]] = []
+        self.names: Counter[str] = Counter()
+        self.marks: Counter[int] = Counter()
+        self.root = Path(0, "", False)
+        self.paths: dict[tuple[int, str], Path] = {}
+
+    def path(self) -> Path:
+        return self.stack[-1][2] if self.stack else self.root
+
+    def inside_article(self) -> bool:
+        return bool(self.names["article"] or self.names["main"])
+
+    def push(self, name: str, mark: int) -> None:
+        path = self.path()
+        if name not in INLINE:
+            new = Path(len(self.paths) + 1, name, path.in_article or name in ("article", "main"))
+            path = self.paths.setdefault((path.number, name), new)
+        self.stack.append((name, mark, path))
+        self.names[name] += 1
+        self.marks[mark] += 1
 
+    def pop(self) -> str:
+        name, mark, _ = self.stack.pop()
+        self.names[name] -= 1
+        self.marks[mark] -= 1
+        return name
 
-def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Text of the page in order: path of blocks ('' if the page marks it as no main text), text, if a block begins, if it is a link."""
-    stack: list[tuple[str, int]] = []
+    def lift_marks(self) -> None:
+        self.stack = [(name, PLAIN, path) for name, _, path in self.stack]
+        self.marks = Counter({PLAIN: len(self.stack)})
+
+    def close(self, names: set[str] | frozenset[str]) -> None:
+        """End the innermost open element of ``names`` and what is open inside it, but not across a scope."""
+        if not any(self.names[name] for name in names):
+            return
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] in names:
+                while len(self.stack) > i:
+                    self.pop()
+                return
+            if self.stack[i][0] in SCOPES:
+                return
+
+
+def pieces(html: str) -> Iterator[tuple[Path | None, str, bool, bool]]:
+    """Text of the page in order: path of blocks (None if the page marks it as no main text), text, if a block begins, if it is a link."""
+    elements = OpenElements()
     at, begins, opened = 0, True, set()
+
+    def piece(text: str) -> tuple[Path | None, str, bool, bool]:
+        marked = elements.marks[LAYOUT] or elements.marks[OTHER]
+        return None if marked else elements.path(), text, begins, elements.names["a"] > 0
+
     for tag in TOKEN.finditer(html):
         if tag.start() > at:
-            yield _path(stack), html[at : tag.start()], begins, _linked(stack)
+            yield piece(html[at : tag.start()])
             begins = False
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -93,24 +154,24 @@ def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             continue
         begins = begins or name not in INLINE
         if tag[2]:
-            if any(open_name == name for open_name, _ in stack):
-                while stack.pop()[0] != name:
+            if elements.names[name]:
+                while elements.pop() != name:
                     pass
         elif name not in VOID:
             if name in ENDS_PARAGRAPH:
-                _close(stack, {"p"})
+                elements.close({"p"})
             if name in ENDED_BY:
-                _close(stack, ENDED_BY[name])
+                elements.close(ENDED_BY[name])
             names = [(x[0].lower(), next(filter(None, x[1:]), "")) for x in NAMES.findall(tag[4])] if tag[4] else []
-            mark = _mark(name, names, any(open_name in ("article", "main") for open_name, _ in stack))
+            mark = _mark(name, names, elements.inside_article())
             if name in ("article", "main"):
-                if name not in opened and mark == PLAIN and all(x != OTHER for _, x in stack):
+                if name not in opened and mark == PLAIN and not elements.marks[OTHER]:
                     opened.add(name)
-                    stack = [(open_name, PLAIN) for open_name, _ in stack]
+                    elements.lift_marks()
                 mark = PLAIN
-            stack.append((name, mark))
+            elements.push(name, mark)
     if at < len(html):
-        yield _path(stack), html[at:], begins, _linked(stack)
+        yield piece(html[at:])
 
 
 def _mark(name: str, names: list[tuple[str, str]], inside: bool) -> int:
@@ -125,66 +186,55 @@ def _mark(name: str, names: list[tuple[str, str]], inside: bool) -> int:
     return OTHER if any(kind == "role" or OTHER_TEXTS.search(value) for kind, value in found) else LAYOUT
 
 
-def _path(stack: list[tuple[str, int]]) -> str:
-    return "" if any(mark for _, mark in stack) else "/" + "/".join(name for name, _ in stack if name not in INLINE)
-
-
-def _linked(stack: list[tuple[str, int]]) -> bool:
-    return any(name == "a" for name, _ in stack)
-
-
-def blocks(html: str) -> list[tuple[str, str]]:
-    """Path and text of each block with main text or what may be some; a block without words outside its links is under '/a'."""
-    found: list[tuple[str, list[str], bool]] = []
+def blocks(html: str) -> list[tuple[tuple[Path, bool], str]]:
+    """Place and text of each block with main text or what may be some; a place is a path and if the block is nothing but links."""
+    found: list[tuple[Path | None, list[str], bool]] = []
     for path, text, begins, linked in pieces(html):
         text = unescape(text) if path else " "
         if begins or not found:
-            found.append(("", [], True))
+            found.append((None, [], True))
         block, parts, only_links = found[-1]
         parts.append(text)
         found[-1] = (block or path, parts, only_links and (linked or not any(map(str.isalnum, text))))
     joined = ((path, "".join(parts), only_links) for path, parts, only_links in found)
-    return [(path + "/a" * only_links, text) for path, text, only_links in joined if path and not text.isspace()]
-
-
-def _in_article(path: str) -> bool:
-    return "/article" in path or "/main" in path
+    return [((path, only_links), text) for path, text, only_links in joined if path and not text.isspace()]
 
 
-def content_paths(found: list[tuple[str, str]]) -> set[str]:
-    """The tag paths that hold the main text, of (path, text) blocks."""
-    totals: dict[str, list[int]] = {}
-    for path, text in found:
-        total = totals.setdefault(path, [0, 0, 0])
+def content_places(found: list[tuple[tuple[Path, bool], str]]) -> set[tuple[Path, bool]]:
+    """The places that hold the main text, of (place, text) blocks: those in the article if there is one, else by their ratios."""
+    inside = {place for place, _ in found if place[0].in_article}
+    if inside:
+        return inside
+    totals: dict[tuple[Path, bool], list[int]] = {}
+    for place, text in found:
+        total = totals.setdefault(place, [0, 0, 0])
         total[0] += 1
         total[1] += len(text)
         total[2] += len(PUNCTUATION.findall(text))
     ratios = [(log1p(length / n), log1p(marks / n)) for n, length, marks in totals.values()]
     scores = {}
-    marked = any(map(_in_article, totals))
-    for i, path in enumerate(totals):
+    for i, place in enumerate(totals):
         near = ratios[max(i - 1, 0) : i + 2]
         length = (ratios[i][0] + sum(x[0] for x in near) / len(near)) / 2
         marks = (ratios[i][1] + sum(x[1] for x in near) / len(near)) / 2
-        inside = not marked or _in_article(path)
-        scores[path] = length * (1 + marks) * (1 if inside else OUTSIDE_ARTICLE)
-    least = (LEAST_IN_ARTICLE if marked else LEAST_SCORE) * max(scores.values(), default=0)
-    return {path for path, score in scores.items() if score >= least}
+        scores[place] = length * (1 + marks)
+    least = LEAST_SCORE * max(scores.values(), default=0)
+    return {place for place, score in scores.items() if score >= least}
 
 
 def main_text(html: str) -> str:
     """The article of a page as one line of text; empty if there is none."""
     found = blocks(html)
-    content = content_paths(found)
-    marked = any(map(_in_article, (path for path, _ in found)))
+    content = content_places(found)
+    marked = any(path.in_article for (path, _), _ in found)
     parts = []
     follows = under_heading = False
-    for path, text in reversed(found):
-        if HEADING.search(path):
+    for place, text in reversed(found):
+        keep = place in content
+        if place[0].name in HEADINGS:
             under_heading = True
-            keep = path in content or (follows and (_in_article(path) or not marked))
+            keep = keep or (follows and not marked)
         else:
-            keep = path in content
             follows = keep or (follows and not under_heading)
             under_heading = False
         if keep:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from claimwise.llm.html_text import extract, main_text
@@ -45,6 +47,25 @@ def test_article_in_a_layout_wrapper(name):
     assert main_text(f'<main><div class="{name}"><article><p>{text}</p></article>{beside}</div></main>{comments}') == text
 
 
+def test_an_article_stays_whole():
+    """A made-up article with short cells, a definition list and parts whose names only sound like page parts."""
+    text = "<p>" + "Rivers carry sand, gravel and silt over long ways; where they slow down, it sinks. " * 20 + "</p>"
+    table = "<table><tr><th>km<td>7</table><dl><dt>Silt<dd>fine</dl><ul><li><a href='/x'>x</a></ul>"
+    named = '<section id="related-work"><p>Earlier</p></section><div class="share-price">12</div><div class="search-engine">Ask</div>'
+    gone = '<div class="related-posts">Next</div><div class="share">Send</div><ul class="social-icons"><li>f</ul><div class="post-comments">No!</div>'
+    found = main_text(f"<body><nav>Menu</nav><article>{text}{table}{named}{gone}</article></body>")
+    assert found.endswith("it sinks. km 7 Silt fine x Earlier 12 Ask")
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<span>x", "<p><b>", "<!", "<li>", "<script ", "<a href='", "</div", "<td>x", "<ul><li>x", "&", '<i class="'])
+def test_broken_pages_take_linear_time(piece):
+    """A megabyte of one broken piece."""
+    html = "<body>Text, here." + piece * (1_000_000 // len(piece))
+    began = time.monotonic()
+    main_text(html)
+    assert time.monotonic() - began < 20
+
+
 def test_comments_are_not_the_article():
     """A made-up page whose only article elements are its comments."""
     text = "Rivers carry sand, gravel and silt over long ways."
