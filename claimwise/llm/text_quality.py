@@ -24,7 +24,6 @@ WIDTH = 8
 FILTERS = 16
 CHUNK_BYTES = 4 << 10
 TRAINING_ROWS = 3000
-TRAINING_CHARS = 20_000
 EPOCHS = 12
 
 
@@ -52,16 +51,20 @@ class QualityModel:
         starts = offsets[:-1] + np.arange(texts) * WIDTH
         padded = np.zeros(len(data) + texts * WIDTH, np.uint8)  # zero bytes close every text
         padded[np.arange(len(data)) + np.repeat(np.arange(texts) * WIDTH, np.diff(offsets))] = data
+        ends = starts + np.diff(offsets) + 1  # windows from here on would reach into the next text
+        across = np.zeros(len(padded), bool)
+        across[(ends[:, None] + np.arange(WIDTH - 1)).ravel()] = True
         pooled = np.full((texts, FILTERS), -np.inf, np.float32)
         last = len(padded) - WIDTH + 1
         for low in range(0, last, CHUNK_BYTES):
             found = self.answers(padded[low : min(low + CHUNK_BYTES, last) + WIDTH - 1])
+            found[across[low : low + len(found)]] = -np.inf
             first = np.searchsorted(starts, low, "right") - 1
             inside = starts[first : np.searchsorted(starts, low + len(found), "left")]
             cuts = np.maximum(inside - low, 0)
             part = slice(first, first + len(cuts))
             pooled[part] = np.maximum(pooled[part], np.maximum.reduceat(found, cuts, axis=0))
-        return probability(np.tanh(pooled) @ self.output + self.bias)
+        return probability((np.tanh(pooled) * self.output).sum(axis=1) + self.bias)
 
 
 def train(texts: list[bytes], labels: np.ndarray, seed: int = 1) -> QualityModel:
@@ -116,7 +119,7 @@ def _scored(model: QualityModel):
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> QualityModel:
     """Train on at most ``TRAINING_ROWS`` labelled texts (labels: doc_id, quality) for which ``usable`` holds."""
     usable = F.lit(True) if usable is None else usable
-    return train(*training_sample(docs, labels, "quality", usable, TRAINING_ROWS, TRAINING_CHARS))
+    return train(*training_sample(docs, labels, "quality", usable, TRAINING_ROWS))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -24,7 +24,6 @@ from claimwise.session import read_table
 ORDERS = (4, 5, 6)
 HASH_BITS = 20
 TRAINING_ROWS = 4000
-TRAINING_CHARS = 20_000
 FEATURES = 1500
 STEPS = 300
 DECAY = 3e-3
@@ -136,7 +135,7 @@ def _scored(model: ToxicityModel, returned: list[str]):
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> ToxicityModel:
     """Train on at most ``TRAINING_ROWS`` labelled texts (labels: doc_id, toxic) for which ``usable`` holds."""
     usable = F.lit(True) if usable is None else usable
-    return train(*training_sample(docs, labels, "toxic", usable, TRAINING_ROWS, TRAINING_CHARS))
+    return train(*training_sample(docs, labels, "toxic", usable, TRAINING_ROWS))
 
 
 def score(docs: DataFrame, model: ToxicityModel, with_text: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,8 +37,6 @@ def test_quality_on_held_out_texts(sample):
 
 def test_long_text_is_scored_to_its_end():
     """The same made-up insult counts wherever it stands."""
-    import numpy as np
-
     calm = [f"calm words number {i} about the weather".encode() for i in range(60)]
     rude = [f"calm words number {i} you idiot about the weather".encode() for i in range(60)]
     labels = np.repeat([0.0, 1.0], 60)
@@ -48,6 +47,17 @@ def test_long_text_is_scored_to_its_end():
         assert scores[1] > scores[0] + 0.03
 
 
+def test_a_score_depends_on_its_own_text_only(spark, sample):
+    docs, labels = sample
+    docs = docs.limit(600).cache()
+    model = text_quality.fit(docs, labels)
+    scores = [{r.doc_id: r.score for r in text_quality.score(docs.repartition(n), model).collect()} for n in (1, 7, 40)]
+    assert scores[0] == scores[1] == scores[2]
+    for row in docs.limit(50).collect():
+        text = np.frombuffer((row.text or "").encode(), np.uint8)
+        assert model.scores(text, np.array([0, len(text)]))[0] == scores[0][row.doc_id]
+
+
 def test_odd_rows(spark):
     """Made-up rows: missing, blank and repeated texts and labels."""
     schema = "doc_id long, text string, score string"
