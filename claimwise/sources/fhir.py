@@ -4,8 +4,8 @@ Each landed file is one row of text (a table of files, or ``read_fhir_directory`
 for a folder of ``*.json``). The text is parsed once into a Variant with
 ``try_parse_json``; malformed text becomes NULL rather than an error. Bundles are
 unnested with ``posexplode_outer`` so an entry keeps its 0-based position. A
-Variant has a largest size, so large Bundles are first split into the texts of
-their resources, and each of these is parsed on its own.
+Variant has a largest size, so the entries of large Bundles become a Variant each.
+Both ways accept and reject the same texts.
 
 A file is one value in one task, so a single huge Bundle cannot be split; the
 work still spreads over files, which is where the volume is.
@@ -38,7 +38,7 @@ BRONZE_COLUMNS = [
 ]
 #: Bundles with longer text are split before parsing.
 LARGE_BYTES = 16 << 20
-LARGE_BUNDLE = "resourceType string, id string, entry array<struct<resource:string>>, _corrupt_record string"
+LARGE_BUNDLE = "resourceType string, id string, entry array<variant>, _corrupt_record string"
 PROVENANCE_COLUMNS = ["provenance_classification", "source_dataset", "beneficiary_alias"]
 
 
@@ -86,20 +86,22 @@ def resource_fields(v: Column, raw: Column | None = None) -> dict[str, Column]:
 def with_document(files: DataFrame) -> DataFrame:
     """Add the parsed content: ``_large`` for Bundles over ``LARGE_BYTES``, else the Variant ``_doc``.
 
-    ``_large`` holds the id and the text of each entry's resource.
+    ``_large`` holds the id and the entries. As when a text is parsed whole, quotes
+    must be double and no name may occur twice.
     """
-    split = F.from_json("content", LARGE_BUNDLE, {"mode": "PERMISSIVE"})
+    split = F.from_json("content", LARGE_BUNDLE, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     large = files.withColumn("_split", F.when(F.octet_length("content") > LARGE_BYTES, split))
+    names = F.json_object_keys("content")
     whole = F.col("_split._corrupt_record").isNull() & (F.col("_split.resourceType") == "Bundle")
+    whole = whole & (F.size(names) == F.size(F.array_distinct(names)))
     large = large.withColumn("_large", F.when(whole, F.col("_split"))).drop("_split")
     return large.withColumn("_doc", F.when(F.col("_large").isNull(), F.try_parse_json("content")))
 
 
 def _entry_resources() -> Column:
     """The resource of every Bundle entry as a Variant, NULL where an entry has none."""
-    entries = _get(F.col("_doc"), "$.entry", "array<variant>")
-    split = F.transform("_large.entry", lambda e: F.try_parse_json(e["resource"]))
-    return F.when(F.col("_large").isNotNull(), split).otherwise(F.transform(entries, lambda e: _get(e, "$.resource", "variant")))
+    entries = F.when(F.col("_large").isNotNull(), F.col("_large.entry")).otherwise(_get(F.col("_doc"), "$.entry", "array<variant>"))
+    return F.transform(entries, lambda e: _get(e, "$.resource", "variant"))
 
 
 def parsed_files(files: DataFrame) -> DataFrame:

@@ -142,6 +142,31 @@ def test_split_bundles_give_the_same_rows(spark, small_dir, monkeypatch):
     assert (rows(fhir.bronze_rows(files)), rows(fhir.fhir_strict_violations(files))) == whole
 
 
+def test_odd_bundles_give_the_same_rows_in_both_sizes(spark, monkeypatch):
+    """Made-up Bundles, each damaged or unusual in one place."""
+    person = '{"resourceType": "Patient", "id": "p"}'
+    odd = {
+        "fine": '{"resourceType": "Bundle", "id": "b", "entry": [{"resource": %s}, {"fullUrl": "x"}, {"resource": null}]}' % person,
+        "single quotes": "{'resourceType': 'Bundle', 'entry': []}",
+        "name twice": '{"resourceType": "Bundle", "id": "b", "id": "c", "entry": [{"resource": %s}]}' % person,
+        "name twice inside": '{"resourceType": "Bundle", "entry": [{"resource": {"resourceType": "Patient", "id": "p", "id": "q"}}]}',
+        "text for a resource": '{"resourceType": "Bundle", "entry": [{"resource": "%s"}]}' % person.replace('"', '\\"'),
+        "text for an entry": '{"resourceType": "Bundle", "entry": ["x", 5, {"resource": [%s]}]}' % person,
+        "no entry": '{"resourceType": "Bundle", "id": 7}',
+        "null entry": '{"resourceType": "Bundle", "entry": null}',
+        "object for entries": '{"resourceType": "Bundle", "entry": {"resource": %s}}' % person,
+        "cut off": '{"resourceType": "Bundle", "entry": [{"resource": %s}' % person,
+        "more behind": '{"resourceType": "Bundle", "entry": [{"resource": %s}]} x' % person,
+        "spaces around": '\n {"resourceType": "Bundle", "entry": [{"resource": %s}]} \n' % person,
+    }
+    files = landed_files(spark, [(name, "2024-01-01", "clinic", text) for name, text in odd.items()])
+    small = rows(fhir.bronze_rows(files)), rows(fhir.fhir_strict_violations(files))
+    monkeypatch.setattr(fhir, "LARGE_BYTES", 0)
+    assert (rows(fhir.bronze_rows(files)), rows(fhir.fhir_strict_violations(files))) == small
+    bad = {r[0] for r in small[0] if r[7] == "malformed_json"}
+    assert bad == {"single quotes", "name twice", "name twice inside", "cut off"}
+
+
 def test_streaming_monthly_trends_match_batch(spark, small_dir, scratch_dir):
     streamed = rows(runs.claims_stream_monthly(spark, small_dir, scratch_dir))
     assert streamed == rows(claims_tables.monthly_trends(spark, small_dir))
