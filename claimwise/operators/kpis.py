@@ -83,7 +83,12 @@ def monthly_trends(claims: DataFrame) -> DataFrame:
         F.sum("denial_flag").cast("bigint").alias("denied_claims"),
         F.max("member_months").cast("bigint").alias("member_months"),
     )
-    return agg.select(
+    return with_monthly_rates(agg)
+
+
+def with_monthly_rates(totals: DataFrame) -> DataFrame:
+    """Add denial rate, paid per claim, PMPM and claims per 1,000 members to monthly totals."""
+    return totals.select(
         "*",
         safe_div(F.col("denied_claims"), F.col("total_claims")).alias("denial_rate"),
         safe_div(F.col("total_paid"), F.col("total_claims")).alias("paid_per_claim"),

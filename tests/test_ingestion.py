@@ -9,6 +9,7 @@ import pytest
 from claimwise.plans import claims_inputs, claims_tables, runs
 from claimwise.session import read_table
 from claimwise.sources import fhir
+from claimwise.streaming import claims_monthly
 from claimwise.streaming.bronze_state import BronzeState
 from claimwise.streaming.fhir_ingest import incremental_run, monthly_bronze
 
@@ -172,6 +173,24 @@ def test_streaming_monthly_trends_match_batch(spark, small_dir, scratch_dir):
     assert streamed == rows(claims_tables.monthly_trends(spark, small_dir))
 
 
+def test_streamed_batches_add_up(spark, small_dir, scratch_dir):
+    """The extract in three files, one batch each; a restart changes nothing, and an empty extract gives no months."""
+    extract = read_table(spark, small_dir, "claims_raw")
+    cuts = [r.source_file for r in extract.select("source_file").distinct().orderBy("source_file").collect()]
+    cuts = ["", cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3], "~"]
+    source, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    expected = rows(claims_tables.monthly_trends(spark, small_dir))
+    for low, high in zip(cuts, cuts[1:]):
+        part = extract.where((extract.source_file >= low) & (extract.source_file < high))
+        part.coalesce(1).write.mode("append").parquet(source)
+        found = rows(claims_monthly.stream_monthly_trends(spark, source, state, state + "/_checkpoint"))
+    assert found == expected and 3 == len(os.listdir(os.path.join(state, "totals")))
+    assert rows(claims_monthly.stream_monthly_trends(spark, source, state, state + "/_checkpoint")) == expected
+    empty, none = os.path.join(scratch_dir, "empty"), os.path.join(scratch_dir, "none")
+    extract.limit(0).write.parquet(empty)
+    assert rows(claims_monthly.stream_monthly_trends(spark, empty, none, none + "/_checkpoint")) == []
+
+
 def test_claims_clean_load_round_trip(spark, small_dir, scratch_dir):
     written = rows(runs.claims_clean_load(spark, small_dir, scratch_dir))
     assert written == rows(claims_inputs.priced_claims(spark, small_dir))
