@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +54,14 @@ def first_delivery(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     return df.withColumn("_delivery_rank", F.row_number().over(w)).where("_delivery_rank = 1").drop("_delivery_rank")
 
 
+def usable_lines(raw: DataFrame) -> DataFrame:
+    """Delivered lines with claim, member and provider ids and a valid service date; dates parsed, the rest still text."""
+    require_columns(raw, REQUIRED_CLAIM_COLUMNS, "claims extract")
+    return claims_csv_scan(raw).where(
+        ~is_blank("claim_id") & ~is_blank("member_id") & ~is_blank("provider_id") & F.col("service_date").isNotNull()
+    )
+
+
 def clean_claims(raw: DataFrame) -> DataFrame:
     """Clean raw claim extract rows into one typed row per claim_id.
 
@@ -62,15 +72,15 @@ def clean_claims(raw: DataFrame) -> DataFrame:
     the denial flag (0/1); zero the paid amount of denied claims; cap allowed at
     billed and paid at allowed; add service and paid months and counters.
     """
-    require_columns(raw, REQUIRED_CLAIM_COLUMNS, "claims extract")
-    scanned = claims_csv_scan(raw)
-    usable = scanned.where(
-        ~is_blank("claim_id") & ~is_blank("member_id") & ~is_blank("provider_id") & F.col("service_date").isNotNull()
-    )
+    usable = usable_lines(raw)
     order_cols = [c for c in DELIVERY_COLUMNS if c in usable.columns] or REQUIRED_CLAIM_COLUMNS
-    deduped = first_delivery(usable, "claim_id", order_cols)
+    return repaired_lines(first_delivery(usable, "claim_id", order_cols))
+
 
-    typed = deduped.select(
+def repaired_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of clean claims for each of ``lines``, with amounts and flags repaired, and the columns ``keep`` as they are."""
+    typed = lines.select(
+        *keep,
         *[F.col(c) for c in REQUIRED_CLAIM_COLUMNS if c not in AMOUNT_COLUMNS + ["denial_flag", "member_months"]],
         *[repaired_amount(c).alias(c) for c in AMOUNT_COLUMNS],
         clipped_flag("denial_flag").alias("denial_flag"),
@@ -82,6 +92,7 @@ def clean_claims(raw: DataFrame) -> DataFrame:
         "paid_amount", F.least(paid, F.col("allowed_amount"))
     )
     return repaired.select(
+        *keep,
         "claim_id",
         "member_id",
         "provider_id",

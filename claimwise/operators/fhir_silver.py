@@ -9,7 +9,7 @@ needed for per-line values.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +71,12 @@ def valid_of_type(bronze: DataFrame, resource_type: str) -> DataFrame:
     return bronze.where(F.col("valid_resource") & (F.col("resource_type") == resource_type))
 
 
-def silver_patient(bronze: DataFrame) -> DataFrame:
-    """One row per valid Patient: gender, birth date, deceased flag and the home (else first) address."""
-    p = valid_of_type(bronze, "Patient").select("resource_id", F.from_json("raw_json", PATIENT_SCHEMA).alias("r"))
+def silver_patient(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per valid Patient: gender, birth date, deceased flag and the home (else first) address.
+
+    The Bronze columns in ``keep`` follow as they are.
+    """
+    p = valid_of_type(bronze, "Patient").select("resource_id", *keep, F.from_json("raw_json", PATIENT_SCHEMA).alias("r"))
     addresses = F.coalesce(F.col("r.address"), F.array())
     addr = F.coalesce(first(F.filter(addresses, lambda a: a["use"] == "home")), first(addresses))
     return p.select(
@@ -84,6 +87,7 @@ def silver_patient(bronze: DataFrame) -> DataFrame:
         addr["state"].alias("state"),
         addr["postalCode"].alias("postal_code"),
         F.col("resource_id").alias("source_resource_id"),
+        *keep,
     )
 
 

@@ -8,7 +8,7 @@ under the broadcast threshold, falling back to a sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.parse import MONEY, safe_div
@@ -144,3 +144,31 @@ def enrich_with_benchmarks(claims: DataFrame, benchmarks: DataFrame) -> DataFram
         (F.col("paid_amount").cast("double") - F.col("cms_avg_medicare_payment")).alias("cms_payment_variance"),
         F.when(matched, F.lit(PROVIDER_SERVICE_SOURCE)).otherwise(F.lit(SIMULATED)).alias("cms_benchmark_source"),
     )
+
+
+def fee_schedule_impact(claims: DataFrame, prices: DataFrame) -> DataFrame:
+    """What a year's paid claims would cost more or less at the next fee schedule, per procedure.
+
+    A code's price in a year is the highest over all localities. Each year is
+    compared with the next one that has prices. Codes without a price in either year
+    keep their claim count; what needs the missing price is NULL.
+    """
+    yearly = prices.groupBy("year", "procedure_code").agg(F.max("benchmark_amount").alias("price"))
+    years = prices.select(F.col("year").alias("service_year")).distinct()
+    in_order = Window.orderBy("service_year")  # one row per schedule year
+    years = years.withColumn("next_year", F.lead("service_year").over(in_order)).where("next_year IS NOT NULL")
+    billed = claims.where("denial_flag = 0").groupBy(F.year("service_date").alias("service_year"), "procedure_code")
+    billed = billed.agg(F.count("*").alias("claims")).join(years, "service_year")
+    now = yearly.withColumnRenamed("year", "service_year")
+    later = yearly.select(F.col("year").alias("next_year"), "procedure_code", F.col("price").alias("next_price"))
+    change = F.col("next_price") - F.col("price")
+    return billed.join(now, ["service_year", "procedure_code"], "left").join(later, ["next_year", "procedure_code"], "left").select(
+        "service_year",
+        "procedure_code",
+        "next_year",
+        "claims",
+        "price",
+        "next_price",
+        safe_div(change, F.col("price")).alias("price_change_pct"),
+        (F.col("claims") * change).alias("cost_change"),
+    )

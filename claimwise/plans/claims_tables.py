@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.operators import anomalies, approx, case_mix, completion, forecast, kpis, providers, scenarios
+from claimwise.operators import anomalies, approx, care, case_mix, completion, denials, forecast, kpis, pricing, providers, scenarios
 from claimwise.plans.claims_inputs import (
     benchmark_table,
     cleaned_claims,
@@ -298,3 +298,23 @@ def payer_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_backtest(kpis.monthly_trends(cleaned_claims(spark, data_dir)))
+
+
+# --- care, denials and prices ------------------------------------------------------------------
+
+def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the claims for the stays and for the latest service date, so the columns needed are saved once."""
+    columns = ["claim_id", "member_id", "provider_id", "service_date", "service_category", "paid_amount"]
+    return care.inpatient_readmissions(checkpointed(cleaned_claims(spark, data_dir).select(*columns)))
+
+
+def provider_panel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return care.provider_panel_costs(cleaned_claims(spark, data_dir))
+
+
+def denial_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return denials.denial_rate_shifts(cleaned_claims(spark, data_dir))
+
+
+def fee_schedule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.fee_schedule_impact(cleaned_claims(spark, data_dir), fee_schedule(spark, data_dir))

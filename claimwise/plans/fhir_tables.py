@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.operators import enrolment, fhir_bronze, fhir_claims, fhir_gold, fhir_quality, fhir_silver
+from claimwise.operators import enrolment, fhir_bronze, fhir_claims, fhir_gold, fhir_quality, fhir_silver, population_costs
 from claimwise.session import LazyTables, checkpointed, output_root, table_path
 from claimwise.sources import fhir as fhir_source
 from claimwise.sources.sinks import csv_sink, metrics_json_sink
@@ -251,3 +251,19 @@ def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def fhir_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """FHIR claims as flat claims; pass them to ``ClaimResults`` to run the flat claims jobs on them."""
     return fhir_claims.fhir_claims_table(silver_tables(spark, data_dir))
+
+
+# --- costs by diagnosis and demographics ------------------------------------------------------------
+
+def condition_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = silver_tables(spark, data_dir)
+    return population_costs.condition_costs(fhir_gold.claim_cost_basis(silver), silver["claim_diagnosis"])
+
+
+def pmpm_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = bronze(spark, data_dir)
+    silver = silver_from(b)
+    patients = fhir_silver.silver_patient(b, keep=population_costs.DELIVERY)
+    return population_costs.pmpm_by_demographics(
+        patients, silver["claim_header"], fhir_gold.member_months(silver), fhir_gold.claim_cost_basis(silver)
+    )

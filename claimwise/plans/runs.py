@@ -21,6 +21,7 @@ from claimwise.operators import (
     fhir_profile,
     fhir_quality,
     fhir_silver,
+    history,
     kpis,
     load_audit,
     providers,
@@ -30,7 +31,7 @@ from claimwise.plans import claims_inputs
 from claimwise.plans.claims_results import ClaimResults
 from claimwise.plans.fhir_tables import landed_files
 from claimwise.session import checkpointed, output_root, table_path
-from claimwise.streaming import claims_monthly, fhir_ingest
+from claimwise.streaming import claims_history, claims_monthly, fhir_ingest
 from claimwise.sources import fhir as fhir_source
 from claimwise.sources.claims import REQUIRED_CLAIM_COLUMNS, require_columns
 from claimwise.sources.sinks import csv_sink, metrics_json_sink, table_sink
@@ -72,6 +73,29 @@ def claims_load_audit(spark: SparkSession, data_dir: str, root: str | None = Non
     return table_sink(load_audit.claims_load_audit(outcomes), os.path.join(out, "load_audit"))
 
 
+HISTORY_COLUMNS = [
+    "claim_id", "version", "source_file", "line_no", "replaced_by", "change", "service_month", "allowed_amount",
+    "paid_amount", "denial_flag", "paid_change",
+]
+
+
+def claims_history_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the extracts in delivery order into a table of every claim's versions; a rerun goes on where a stop left it."""
+    held = claims_history.ClaimsHistory(spark, _root(spark, "claims_history_load", root, data_dir))
+    return held.load(claims_inputs.raw_claims(spark, data_dir)).select(*HISTORY_COLUMNS)
+
+
+def monthly_close_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write every monthly close once, and the names of files that belong to no month to ``set_aside``."""
+    out = _root(spark, "monthly_close_run", root, data_dir)
+    raw = claims_inputs.raw_claims(spark, data_dir)
+    dated = history.close_month("source_file").isNotNull()
+    table_sink(raw.where(~dated).select("source_file").distinct(), os.path.join(out, "set_aside"))
+    versions = history.claim_versions(history.delivered_claims(raw.where(dated)))
+    movements = checkpointed(history.close_movements(versions))
+    return claims_history.freeze_closes(checkpointed(history.monthly_closes(movements)), os.path.join(out, "closes"))
+
+
 def flat_claims_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean and price the claims, compute every KPI, provider, anomaly, forecast and scenario table, write all.
 
