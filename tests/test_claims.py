@@ -144,3 +144,15 @@ def test_enrich_variances_and_labels(spark, dirty):
 
 def test_header_normalization():
     assert normalize_header(" Avg Mdcr-Alowd ($) Amt ") == "avg_mdcr_alowd_amt"
+
+
+def test_claims_summary_does_not_copy_claims_per_dimension(spark):
+    row = "date'2024-01-01' service_month, 'P' provider_id, 'C' procedure_code, string(null) diagnosis_code, 'N' region, 'X' payer, 'V' service_category"
+    money = ", ".join(f"decimal(5.25) {c}" for c in ("billed_amount", "allowed_amount", "paid_amount", "member_responsibility"))
+    claims = spark.sql(f"SELECT {row}, {money}, 0 denial_flag, concat('M', id % 2) member_id FROM range(5)")
+    summary = kpis.claims_summary(claims)
+    assert "Expand" not in summary._jdf.queryExecution().executedPlan().toString()
+    found = {r.dimension: (r.dimension_value, r.total_claims, r.unique_members, r.total_paid) for r in summary.collect()}
+    assert found["diagnosis_code"] == (None, 5, 2, 25.0)
+    assert found["service_month"] == ("2024-01-01", 5, 2, 25.0)
+    assert len(found) == 7
