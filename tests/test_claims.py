@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from decimal import Decimal
 
 import duckdb
@@ -156,3 +157,9 @@ def test_claims_summary_does_not_copy_claims_per_dimension(spark):
     assert found["diagnosis_code"] == (None, 5, 2, 25.0)
     assert found["service_month"] == ("2024-01-01", 5, 2, 25.0)
     assert len(found) == 7
+
+
+def test_each_amount_is_parsed_once(spark, dirty):
+    plan = clean_claims(dirty)._jdf.queryExecution().optimizedPlan().toString()
+    for column in ("billed_amount", "allowed_amount", "paid_amount", "medicare_benchmark_amount"):
+        assert len(re.findall(rf"regexp_\w+\({column}#", plan)) == 1
