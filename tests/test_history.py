@@ -120,3 +120,9 @@ def test_written_closes_stay_and_odd_file_names_are_set_aside(spark, scratch_dir
     assert len(first) == 3 and len(second) == 5 and first < set(second)
     assert {r.close_month for r in spark.read.parquet(os.path.join(out, "closes")).collect()} == {dt.date(2024, m, 1) for m in (1, 3, 4)}
     assert [r.source_file for r in spark.read.parquet(os.path.join(out, "set_aside")).collect()] == ["resend.csv"]
+
+
+def test_only_claims_delivered_again_are_searched_for_their_latest_version(spark):
+    delivered = history.delivered_claims(extract(spark, LINES))
+    plan = history.claim_versions(delivered, history.claim_versions(delivered))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by") < plan.index("LeftSemi")
