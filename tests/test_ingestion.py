@@ -9,7 +9,7 @@ import pytest
 from claimwise.plans import claims_inputs, claims_tables, runs
 from claimwise.session import read_table
 from claimwise.sources import fhir
-from claimwise.streaming import claims_monthly
+from claimwise.streaming import claims_monthly, fhir_ingest
 from claimwise.streaming.bronze_state import BronzeState
 from claimwise.streaming.fhir_ingest import incremental_run, monthly_bronze
 
@@ -195,3 +195,11 @@ def test_claims_clean_load_round_trip(spark, small_dir, scratch_dir):
     written = rows(runs.claims_clean_load(spark, small_dir, scratch_dir))
     assert written == rows(claims_inputs.priced_claims(spark, small_dir))
     assert rows(runs.claims_clean_load(spark, small_dir, scratch_dir)) == written
+
+
+def test_finished_months_are_not_compared_again(spark):
+    dated = spark.createDataFrame([(202401, "a"), (202402, "b"), (202402, "late"), (202403, "c"), (202404, "d")], "_run int, file_path string")
+    waiting = fhir_ingest.unprocessed_files(dated, spark.createDataFrame([("a",), ("b",)], "file_path string"), 202403)
+    assert {r.file_path for r in waiting.collect()} == {"late", "c"}
+    plan = waiting._jdf.queryExecution().optimizedPlan().toString()
+    assert "202403" in plan and "202401" not in plan
