@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from claimwise.plans import claims_tables
+from claimwise.operators import fhir_bronze, kpis, providers
+from claimwise.operators.cleaning import clean_claims
+from claimwise.plans import claims_tables, fhir_tables
+from claimwise.sources.claims import CLAIMS_TEXT_SCHEMA
+from claimwise.sources.fhir import bronze_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -27,3 +31,25 @@ def test_clean_claims_pushes_filters_and_prunes(spark, small_dir):
     assert "PushedFilters: [IsNotNull(claim_id), IsNotNull(member_id), IsNotNull(provider_id)]" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "diagnosis_code" not in scan and "payer" not in scan
+
+
+def test_each_claim_is_sorted_and_moved_once(spark, small_dir):
+    raw = spark.read.schema(CLAIMS_TEXT_SCHEMA).parquet(f"{small_dir}/claims_raw.parquet")
+    clean = physical_plan(clean_claims(raw))
+    assert "WindowGroupLimit" not in clean and clean.count("Sort [") == 1
+    claims = spark.createDataFrame([], clean_claims(raw).schema)
+    for totals in (kpis.monthly_trends, kpis.utilization_summary, kpis.high_utilization_segments, providers.provider_kpis):
+        # Nothing is summed between the scan and the first exchange, the last one in the plan's text.
+        assert "HashAggregate" not in physical_plan(totals(claims)).rsplit("Exchange", 1)[1], totals
+
+
+def test_texts_of_resources_are_sorted_once(spark, small_dir):
+    files = spark.read.parquet(f"{small_dir}/fhir_files.parquet")
+    plan = physical_plan(fhir_bronze.dedupe_resources(bronze_rows(files)))
+    assert "WindowGroupLimit" not in plan and plan.count("Sort [") == 1
+
+
+def test_population_checks_read_saved_costs(spark, small_dir):
+    gold = fhir_tables._reconciled_gold(fhir_tables.silver_tables(spark, small_dir))
+    for name in ("claim_cost_basis", "member_months"):
+        assert "Aggregate" not in physical_plan(gold[name]), name
