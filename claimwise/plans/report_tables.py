@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwise.operators import fhir_gold, reports
 from claimwise.plans import fhir_tables
 from claimwise.plans.claims_results import ClaimResults
+from claimwise.session import checkpointed
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +34,12 @@ def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     r = ClaimResults(spark, data_dir)
     silver = fhir_tables.silver_tables(spark, data_dir)
-    basis = fhir_gold.claim_cost_basis(silver)
+    # Saved, as three tables read them.
+    lines = checkpointed(fhir_gold.enriched_lines_wide(silver))
+    basis = checkpointed(fhir_gold.claim_cost_basis(silver, lines))
     spend = fhir_gold.spending_concentration(silver, basis, fhir_gold.member_months(silver))
-    return reports.histograms(
-        r.provider_kpis, spend, fhir_gold.patient_utilization(silver), fhir_gold.provider_population(silver, basis)
-    )
+    patients = fhir_gold.patient_utilization(silver, lines)
+    return reports.histograms(r.provider_kpis, spend, patients, fhir_gold.provider_population(silver, basis, lines))
 
 
 def anomaly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

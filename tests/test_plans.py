@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from claimwise.operators import fhir_bronze, kpis, providers
+from claimwise.operators import fhir_bronze, fhir_gold, kpis, providers
 from claimwise.operators.cleaning import clean_claims
-from claimwise.plans import claims_tables, fhir_tables
+from claimwise.plans import claims_tables, fhir_tables, report_tables
 from claimwise.sources.claims import CLAIMS_TEXT_SCHEMA
 from claimwise.sources.fhir import bronze_rows
 
@@ -53,3 +53,10 @@ def test_population_checks_read_saved_costs(spark, small_dir):
     gold = fhir_tables._reconciled_gold(fhir_tables.silver_tables(spark, small_dir))
     for name in ("claim_cost_basis", "member_months"):
         assert "Aggregate" not in physical_plan(gold[name]), name
+
+
+def test_histograms_join_the_claim_lines_once(spark, small_dir, monkeypatch):
+    joined, join = [], fhir_gold.enriched_lines_wide
+    monkeypatch.setattr(fhir_gold, "enriched_lines_wide", lambda silver: joined.append(1) or join(silver))
+    report_tables.histograms(spark, small_dir)
+    assert len(joined) == 1
