@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from claimwise.functions import parse
 from claimwise.operators import kpis, pricing
 from claimwise.operators.cleaning import clean_claims
 from claimwise.operators.sql import load, over_clean_claims
@@ -163,3 +164,14 @@ def test_each_amount_is_parsed_once(spark, dirty):
     plan = clean_claims(dirty)._jdf.queryExecution().optimizedPlan().toString()
     for column in ("billed_amount", "allowed_amount", "paid_amount", "medicare_benchmark_amount"):
         assert len(re.findall(rf"regexp_\w+\({column}#", plan)) == 1
+
+
+def test_amounts_of_digits_only_are_cast_as_the_pattern_finds_them(spark):
+    # Made up for the test: each value alone, where the check for digits decides, against the pattern.
+    texts = ["12.5", "7.", ".5", "", ".", "1.2.3", "1|2", "1e3", "-4", "+4", " 8 ", "8\n", "\x018", "٣", "0.005", "9" * 30, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select(
+        parse.repaired_amount("t", parse.only_digits(["t"])).alias("fast"), parse.repaired_amount("t").alias("searched")
+    ).collect()
+    assert [r.fast for r in found] == [r.searched for r in found]
+    assert [float(r.fast) for r in found] == [12.5, 7, 0.5, 0, 0, 0, 0, 0, 0, 4, 8, 8, 0, 0, 0.01, 0, 0]

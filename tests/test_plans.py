@@ -43,6 +43,12 @@ def test_each_claim_is_sorted_and_moved_once(spark, small_dir):
         assert "HashAggregate" not in physical_plan(totals(claims)).rsplit("Exchange", 1)[1], totals
 
 
+def test_lines_are_searched_once_for_odd_amounts(spark, small_dir):
+    raw = spark.read.schema(CLAIMS_TEXT_SCHEMA).parquet(f"{small_dir}/claims_raw.parquet")
+    plan = physical_plan(clean_claims(raw))
+    assert plan.count("RLIKE(") == 1 and "gettimestamp" not in plan, plan
+
+
 def test_texts_of_resources_are_sorted_once(spark, small_dir):
     files = spark.read.parquet(f"{small_dir}/fhir_files.parquet")
     plan = physical_plan(fhir_bronze.dedupe_resources(bronze_rows(files)))
