@@ -27,7 +27,7 @@ def variance_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     r = ClaimResults(spark, data_dir)
-    services = fhir_gold.service_costs(fhir_tables.silver_tables(spark, data_dir))
+    services = fhir_tables.service_costs(spark, data_dir)
     return reports.leaderboards(r.provider_kpis, r.risk, r.queue, r.drivers, services)
 
 

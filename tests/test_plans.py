@@ -49,6 +49,11 @@ def test_lines_are_searched_once_for_odd_amounts(spark, small_dir):
     assert plan.count("RLIKE(") == 1 and "gettimestamp" not in plan, plan
 
 
+def test_service_counts_read_only_the_claim_lines(spark, small_dir):
+    plan = physical_plan(fhir_tables.service_costs(spark, small_dir).select("service_code", "service_count"))
+    assert plan.count("FileScan parquet") == 1, plan
+
+
 def test_texts_of_resources_are_sorted_once(spark, small_dir):
     files = spark.read.parquet(f"{small_dir}/fhir_files.parquet")
     plan = physical_plan(fhir_bronze.dedupe_resources(bronze_rows(files)))
